@@ -43,31 +43,32 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: Colu
     return first.withColumn(rank, F.row_number().over(w2)).filter(F.col(rank) <= k)
 
 
-def number_rows(df: DataFrame, keys: list[str], order: str, out: str = "pos", few_groups: bool = False) -> DataFrame:
-    """1-based position of each row within its group by a unique ``order`` column.
+def number_rows(df: DataFrame, keys: list[str], order: str, out: str = "pos", rows_per_slice: int = 1_000_000) -> DataFrame:
+    """1-based position of each row within its group, by a unique integer ``order`` column.
 
-    A distributed numbering: rows are range-partitioned and sorted on
-    (keys, order), each (group, partition) slice is counted, and the slice
-    offsets are summed over the small table of slices. A group larger than a
-    task is split across many range partitions, so one hot group never sits in
-    one task. With ``few_groups`` (for example one group per stream) the slice
-    table has at most groups + partitions rows and is broadcast back, so the
-    rows are shuffled only once.
+    A distributed numbering that is a pure function of the data: each group's
+    ``order`` range is cut into equal-width slices sized to hold about
+    ``rows_per_slice`` rows, rows are numbered within their slice, and slice
+    offsets come from a running sum over the small table of slice counts. A hot
+    group spreads over many slices (tasks); reruns and recomputed partitions give
+    the same numbers. Meant for few groups (streams, a stream's frequent items):
+    the per-group and per-slice tables are broadcast.
     """
-    parts = shuffle_partitions(df.sparkSession)
-    ordered = (
-        df.repartitionByRange(parts, *keys, order)
-        .sortWithinPartitions(*keys, order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+    stats = df.groupBy(*keys).agg(
+        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
-    slices = ordered.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if few_groups:
-        slices = F.broadcast(slices)
+    slices = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(rows_per_slice))))
+    stats = stats.select(
+        *keys, "_lo", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / slices)).cast("long").alias("_w")
+    )
+    sliced = df.join(F.broadcast(stats), keys).withColumn("_s", F.expr(f"({order} - _lo) div _w")).drop("_lo", "_w")
+    counts = sliced.groupBy(*keys, "_s").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_s", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*keys, "_s").orderBy(order)
     return (
-        ordered.join(slices, [*keys, "_pid"])
-        .withColumn(out, F.col("_mid") - F.col("_first") + F.col("_off") + 1)
-        .drop("_pid", "_mid", "_first", "_n", "_off")
+        sliced.withColumn("_r", F.row_number().over(within))
+        .join(F.broadcast(offsets), [*keys, "_s"])
+        .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
+        .drop("_s", "_r", "_off")
     )
