@@ -80,36 +80,3 @@ def usable_streams(streams: DataFrame) -> DataFrame:
         cond = cond & ok
     return streams.filter(cond)
 
-
-VALIDATE_POINT_SET_PARAMS_SQL = """
-SELECT dataset_id,
-       problem IS NULL AS valid,
-       problem
-FROM (
-  SELECT dataset_id,
-         CASE
-           WHEN NOT coalesce(isfinite(dist_d) AND dist_d > 0, false) THEN 'dist_d'
-           WHEN NOT coalesce(min_neighbors >= 0, false) THEN 'min_neighbors'
-           WHEN NOT coalesce(top_k >= 0, false) THEN 'top_k'
-           WHEN NOT coalesce(centers_k >= 1, false) THEN 'centers_k'
-           WHEN NOT coalesce(partitions_l >= 1, false) THEN 'partitions_l'
-         END AS problem
-  FROM point_sets
-) t
-"""
-
-VALIDATE_STREAM_PARAMS_SQL = """
-SELECT stream_id,
-       problem IS NULL AS valid,
-       problem
-FROM (
-  SELECT stream_id,
-         CASE
-           WHEN NOT coalesce(n_items >= 1, false) THEN 'n_items'
-           WHEN NOT coalesce(isfinite(phi) AND phi > 0 AND phi <= 1, false) THEN 'phi'
-           WHEN NOT coalesce(isfinite(epsilon) AND epsilon > 0 AND epsilon < phi AND NOT isnan(phi), false) THEN 'epsilon'
-           WHEN NOT coalesce(isfinite(delta) AND delta > 0 AND delta < 1, false) THEN 'delta'
-         END AS problem
-  FROM streams
-) t
-"""
