@@ -270,7 +270,8 @@ stkf AS (
   WHERE CAST(s.est_cnt AS DOUBLE) >= (t.phi - t.epsilon) * CAST(t.total AS DOUBLE)
 )"""
 
-_W = "WITH " + SQL_PREFIX.strip()
+SQL_WITH_PREFIX = "WITH " + SQL_PREFIX.strip()
+_W = SQL_WITH_PREFIX
 
 STREAM_PREFIX_SQL = _W + "\nSELECT stream_id, seq, pos, item FROM pre"
 ITEM_COUNTS_SQL = _W + "\nSELECT stream_id, item, cnt FROM cnt"
