@@ -57,8 +57,10 @@ def prefix(items: DataFrame, streams: DataFrame) -> DataFrame:
     offsets), so a long stream is split over many tasks.
     """
     n = streams.select("stream_id", "n_items")
-    numbered = number_rows(items.select("stream_id", "seq", "item").join(n, "stream_id"), ["stream_id"], "seq", "pos")
-    return numbered.filter(F.col("pos") <= F.col("n_items")).drop("n_items")
+    numbered = number_rows(
+        items.select("stream_id", "seq", "item"), ["stream_id"], "seq", "pos", limits=n.withColumnRenamed("n_items", "limit")
+    )
+    return numbered.join(n, "stream_id").filter(F.col("pos") <= F.col("n_items")).drop("n_items")
 
 
 def totals(pre: DataFrame, streams: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: Colu
     return first.withColumn(rank, F.row_number().over(w2)).filter(F.col(rank) <= k)
 
 
-def number_rows(df: DataFrame, keys: list[str], order: str, out: str = "pos", rows_per_slice: int = 1_000_000) -> DataFrame:
+def number_rows(
+    df: DataFrame, keys: list[str], order: str, out: str = "pos", rows_per_slice: int = 1_000_000, limits: DataFrame | None = None
+) -> DataFrame:
     """1-based position of each row within its group, by a unique integer ``order`` column.
 
     A distributed numbering that is a pure function of the data: each group's
@@ -53,6 +55,10 @@ def number_rows(df: DataFrame, keys: list[str], order: str, out: str = "pos", ro
     group spreads over many slices (tasks); reruns and recomputed partitions give
     the same numbers. Meant for few groups (streams, a stream's frequent items):
     the per-group and per-slice tables are broadcast.
+
+    With ``limits`` (a small table of ``keys..., limit``), slices that start
+    beyond their group's limit are dropped before any sorting, so taking the
+    first n rows of a long group sorts only about n rows.
     """
     stats = df.groupBy(*keys).agg(
         F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n")
@@ -65,6 +71,9 @@ def number_rows(df: DataFrame, keys: list[str], order: str, out: str = "pos", ro
     counts = sliced.groupBy(*keys, "_s").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_s", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    if limits is not None:
+        offsets = offsets.join(F.broadcast(limits), keys).filter(F.col("_off") < F.col("limit")).drop("limit")
+        sliced = sliced.join(F.broadcast(offsets.select(*keys, "_s")), [*keys, "_s"], "left_semi")
     within = Window.partitionBy(*keys, "_s").orderBy(order)
     return (
         sliced.withColumn("_r", F.row_number().over(within))

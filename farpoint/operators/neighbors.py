@@ -38,11 +38,15 @@ def distinct_coords(cells: DataFrame) -> DataFrame:
     return cells.groupBy("dataset_id", "x", "y", "i", "j").agg(F.count(F.lit(1)).alias("mult"))
 
 
-def cell_boxes(coords: DataFrame, weight: str | None = "mult") -> DataFrame:
-    """Per non-empty cell: ``size`` and the bounding box ``x0, x1, y0, y1`` of its points."""
+def cell_boxes(coords: DataFrame, weight: str | None = "mult", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per non-empty cell: ``size`` and the bounding box ``x0, x1, y0, y1`` of its points.
+
+    ``extra`` names further weight columns summed as ``size_<name>``.
+    """
     size = F.sum(weight) if weight else F.count(F.lit(1))
     return coords.groupBy("dataset_id", "i", "j").agg(
         size.cast("long").alias("size"),
+        *[F.sum(w).cast("long").alias(f"size_{w}") for w in extra],
         F.min("x").alias("x0"),
         F.max("x").alias("x1"),
         F.min("y").alias("y0"),
@@ -50,7 +54,7 @@ def cell_boxes(coords: DataFrame, weight: str | None = "mult") -> DataFrame:
     )
 
 
-def _cell_pairs(probe_boxes: DataFrame, target_boxes: DataFrame, d: DataFrame, block) -> DataFrame:
+def _cell_pairs(probe_boxes: DataFrame, target_boxes: DataFrame, d: DataFrame, block, extra: tuple[str, ...] = ()) -> DataFrame:
     """Probe cell x target cell pairs of a block, with both boxes and ``_d``."""
     spread = probe_boxes.select(
         "dataset_id", "i", "j", "x0", "x1", "y0", "y1", F.explode(offsets(block)).alias("o")
@@ -64,41 +68,53 @@ def _cell_pairs(probe_boxes: DataFrame, target_boxes: DataFrame, d: DataFrame, b
     t = target_boxes.select(
         "dataset_id",
         F.col("i").alias("ti"), F.col("j").alias("tj"), F.col("size").alias("tsize"),
+        *[F.col(f"size_{w}").alias(f"tsize_{w}") for w in extra],
         F.col("x0").alias("t_x0"), F.col("x1").alias("t_x1"), F.col("y0").alias("t_y0"), F.col("y1").alias("t_y1"),
     )
     return spread.join(t, ["dataset_id", "ti", "tj"]).join(d, "dataset_id")
 
 
-def within_counts(probe: DataFrame, target: DataFrame, params: DataFrame, prune_at: str | None = None) -> DataFrame:
+def within_counts(
+    probe: DataFrame, target: DataFrame, params: DataFrame, prune_at: str | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """For each probe coordinate, the number of target points within ``dist_d`` of it.
 
     ``probe`` has ``dataset_id, x, y, i, j`` (distinct rows); ``target`` has the
     same plus ``mult``. A target point at the probe's own coordinates counts, so
     when probe points are also targets, ``within - 1`` is the neighbour count.
+    ``extra`` names further weight columns of ``target`` that are summed over the
+    same neighbourhood as ``within_<name>`` (for example, only the newest points).
 
     With ``prune_at`` (a parameter column such as ``min_neighbors``), probe
     coordinates already known to have ``within - 1 >= that`` from whole cells and
     whole boxes are dropped before any point-by-point test; the others keep exact
     counts. This is what makes exact outliers cheap next to dense regions.
 
-    Returns ``dataset_id, x, y, i, j, within``.
+    Returns ``dataset_id, x, y, i, j, within`` (+ ``within_<name>``). A probe
+    coordinate with no target cell in reach may be missing (its counts are 0).
     """
     d = params.select("dataset_id", F.col("dist_d").alias("_d"))
     dcol = F.col("_d")
+    weights = [("c", "tsize", "mult")] + [(f"c_{w}", f"tsize_{w}", w) for w in extra]
     probe_boxes = cell_boxes(probe, weight=None)
-    target_boxes = cell_boxes(target)
-    pairs = _cell_pairs(probe_boxes, target_boxes, d, BLOCK7)
+    target_boxes = cell_boxes(target, extra=extra)
+    pairs = _cell_pairs(probe_boxes, target_boxes, d, BLOCK7, extra)
     far = box_max_dist(box(), box("t_"))
     near = box_min_dist(box(), box("t_"))
     pairs = pairs.withColumn("_full", far <= dcol).filter(near <= dcol)
 
+    box_cols = ["t_x0", "t_x1", "t_y0", "t_y1"]
     whole = pairs.groupBy("dataset_id", "i", "j").agg(
-        F.sum(F.when(F.col("_full"), F.col("tsize")).otherwise(F.lit(0))).alias("c")
-    ).select("dataset_id", "i", "j", F.lit(None).cast("long").alias("ti"), F.lit(None).cast("long").alias("tj"),
-             F.lit(None).cast("long").alias("tsize"), *[F.lit(None).cast("double").alias(f"t_{k}") for k in ("x0", "x1", "y0", "y1")],
-             F.lit(None).cast("double").alias("_d"), "c")
+        *[F.sum(F.when(F.col("_full"), F.col(ts)).otherwise(F.lit(0))).alias(c) for c, ts, _ in weights]
+    ).select(
+        "dataset_id", "i", "j", F.lit(None).cast("long").alias("ti"), F.lit(None).cast("long").alias("tj"),
+        *[F.lit(None).cast("long").alias(ts) for _, ts, _ in weights],
+        *[F.lit(None).cast("double").alias(b) for b in box_cols],
+        F.lit(None).cast("double").alias("_d"), *[c for c, _, _ in weights],
+    )
     partial = pairs.filter(~F.col("_full")).select(
-        "dataset_id", "i", "j", "ti", "tj", "tsize", "t_x0", "t_x1", "t_y0", "t_y1", "_d", F.lit(None).cast("long").alias("c")
+        "dataset_id", "i", "j", "ti", "tj", *[ts for _, ts, _ in weights], *box_cols, "_d",
+        *[F.lit(None).cast("long").alias(c) for c, _, _ in weights],
     )
     per_cell = whole.unionByName(partial)
 
@@ -109,7 +125,7 @@ def within_counts(probe: DataFrame, target: DataFrame, params: DataFrame, prune_
     is_whole = F.col("c").isNotNull()
     direct = expanded.select(
         "dataset_id", "x", "y", "i", "j",
-        F.when(is_whole, F.col("c")).when(p_far <= F.col("_d"), F.col("tsize")).otherwise(F.lit(0)).alias("c"),
+        *[F.when(is_whole, F.col(c)).when(p_far <= F.col("_d"), F.col(ts)).otherwise(F.lit(0)).alias(c) for c, ts, _ in weights],
     )
     straddle = expanded.filter(~is_whole & ~(p_far <= F.col("_d")) & (p_near <= F.col("_d"))).select(
         "dataset_id", "x", "y", "i", "j", "ti", "tj", "_d"
@@ -117,24 +133,25 @@ def within_counts(probe: DataFrame, target: DataFrame, params: DataFrame, prune_
 
     if prune_at is not None:
         m = params.select("dataset_id", F.col(prune_at).alias("_m"))
-        bound = direct.groupBy("dataset_id", "x", "y", "i", "j").agg(F.sum("c").alias("c"))
+        bound = direct.groupBy("dataset_id", "x", "y", "i", "j").agg(*[F.sum(c).alias(c) for c, _, _ in weights])
         bound = bound.join(m, "dataset_id").filter(F.col("c") - 1 < F.col("_m")).drop("_m")
         direct = bound
         straddle = straddle.join(bound.select(*_KEY), _KEY, "left_semi")
 
     targets = target.select(
         "dataset_id", F.col("i").alias("ti"), F.col("j").alias("tj"),
-        F.col("x").alias("tx"), F.col("y").alias("ty"), F.col("mult"),
+        F.col("x").alias("tx"), F.col("y").alias("ty"), *[F.col(w).alias(f"_w_{w}") for _, _, w in weights],
     )
     matched = (
         straddle.join(targets, ["dataset_id", "ti", "tj"])
         .filter(dist(F.col("x"), F.col("y"), F.col("tx"), F.col("ty")) <= F.col("_d"))
-        .select("dataset_id", "x", "y", "i", "j", F.col("mult").alias("c"))
+        .select("dataset_id", "x", "y", "i", "j", *[F.col(f"_w_{w}").alias(c) for c, _, w in weights])
     )
+    names = ["within"] + [f"within_{w}" for w in extra]
     return (
         direct.unionByName(matched)
         .groupBy("dataset_id", "x", "y", "i", "j")
-        .agg(F.sum("c").cast("long").alias("within"))
+        .agg(*[F.sum(c).cast("long").alias(n) for (c, _, _), n in zip(weights, names)])
     )
 
 

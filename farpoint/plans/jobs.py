@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import usable_xy
+from farpoint.functions.geometry import BLOCK7, offsets
 from farpoint.operators import grid, kcenter, neighbors
 from farpoint.operators.joins import top_k_per_group
 from farpoint.plans.clustering import KCENTER_OUTLIERS_SQL, kcenter_radius_outliers
@@ -157,22 +157,34 @@ def outlier_flags_merge(spark: SparkSession, root: str, out: str | None = None)
             if _exists(spark, f"{out}/_done/batch={b}"):
                 continue
             new = cells.filter(F.col("load_batch") == b)
-            seen = cells.filter(F.col("load_batch") <= b)
-            new_coords = neighbors.distinct_coords(new)
-            seen_coords = neighbors.distinct_coords(seen)
-            counted = neighbors.within_counts(new_coords, seen_coords, params).select("dataset_id", "x", "y", "within")
+            # Only points in cells within 3 of a new point's cell can be its neighbours.
+            reach = (
+                new.select("dataset_id", "i", "j").distinct()
+                .select("dataset_id", "i", "j", F.explode(offsets(BLOCK7)).alias("o"))
+                .select("dataset_id", (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j"))
+                .distinct()
+            )
+            near = cells.filter(F.col("load_batch") <= b).join(reach, ["dataset_id", "i", "j"], "left_semi")
+            # One pass counts, around every nearby coordinate, all points so far and the new points alone.
+            coords = near.groupBy("dataset_id", "x", "y", "i", "j").agg(
+                F.count(F.lit(1)).alias("mult"), F.sum((F.col("load_batch") == b).cast("long")).alias("new")
+            )
+            counted = neighbors.within_counts(coords, coords, params, extra=("new",)).select(
+                "dataset_id", "x", "y", "within", "within_new"
+            )
             fresh = new.join(counted, ["dataset_id", "x", "y"]).select(
                 "point_id", "dataset_id", (F.col("within") - 1).alias("neighbors")
             )
-            old = cells.filter(F.col("load_batch") < b)
-            old_coords = neighbors.distinct_coords(old)
-            added = neighbors.within_counts(old_coords, new_coords, params).filter(F.col("within") > 0).select(
-                "dataset_id", "x", "y", F.col("within").alias("_add")
+            # Earlier points gain the new points within D of them.
+            touched = (
+                near.filter(F.col("load_batch") < b)
+                .join(counted.filter(F.col("within_new") > 0), ["dataset_id", "x", "y"])
+                .select("point_id", F.col("within_new").alias("_add"))
             )
-            touched = old.join(added, ["dataset_id", "x", "y"]).select("point_id", "_add")
             rows = fresh.withColumn("as_of_batch", F.lit(b))
             if b != batches[0]:
-                prior = _latest(spark.read.parquet(changes_path).filter(F.col("batch") < b))
+                earlier = spark.read.parquet(changes_path).filter(F.col("batch") < b)
+                prior = _latest(earlier.join(touched.select("point_id"), "point_id", "left_semi"))
                 bumped = prior.join(touched, "point_id").select(
                     "point_id", "dataset_id", (F.col("neighbors") + F.col("_add")).alias("neighbors"), F.lit(b).alias("as_of_batch")
                 )
