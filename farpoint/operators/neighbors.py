@@ -75,7 +75,13 @@ def _cell_pairs(probe_boxes: DataFrame, target_boxes: DataFrame, d: DataFrame, b
 
 
 def within_counts(
-    probe: DataFrame, target: DataFrame, params: DataFrame, prune_at: str | None = None, extra: tuple[str, ...] = ()
+    probe: DataFrame,
+    target: DataFrame,
+    params: DataFrame,
+    prune_at: str | None = None,
+    extra: tuple[str, ...] = (),
+    probe_boxes: DataFrame | None = None,
+    target_boxes: DataFrame | None = None,
 ) -> DataFrame:
     """For each probe coordinate, the number of target points within ``dist_d`` of it.
 
@@ -90,14 +96,18 @@ def within_counts(
     whole boxes are dropped before any point-by-point test; the others keep exact
     counts. This is what makes exact outliers cheap next to dense regions.
 
+    ``probe_boxes`` and ``target_boxes`` (``cell_boxes`` of the probe and the
+    target) may be passed in when the caller already has them, so one cell
+    aggregation serves both the grid classes and the exact counts.
+
     Returns ``dataset_id, x, y, i, j, within`` (+ ``within_<name>``). A probe
     coordinate with no target cell in reach may be missing (its counts are 0).
     """
     d = params.select("dataset_id", F.col("dist_d").alias("_d"))
     dcol = F.col("_d")
     weights = [("c", "tsize", "mult")] + [(f"c_{w}", f"tsize_{w}", w) for w in extra]
-    probe_boxes = cell_boxes(probe, weight=None)
-    target_boxes = cell_boxes(target, extra=extra)
+    probe_boxes = probe_boxes if probe_boxes is not None else cell_boxes(probe, weight=None)
+    target_boxes = target_boxes if target_boxes is not None else cell_boxes(target, extra=extra)
     pairs = _cell_pairs(probe_boxes, target_boxes, d, BLOCK7, extra)
     far = box_max_dist(box(), box("t_"))
     near = box_min_dist(box(), box("t_"))
@@ -162,21 +172,30 @@ def neighbor_counts(cells: DataFrame, params: DataFrame) -> DataFrame:
     an isolated point gets 0.
     """
     coords = distinct_coords(cells)
-    counts = within_counts(coords, coords, params)
+    stats = cell_boxes(cells, weight=None)
+    counts = within_counts(coords, coords, params, probe_boxes=stats, target_boxes=stats)
     return cells.join(counts.select(*_KEY, "within"), _KEY).select(
         "point_id", "dataset_id", (F.col("within") - 1).alias("neighbors")
     )
 
 
-def neighbor_counts_in(cells: DataFrame, probe_cells: DataFrame, params: DataFrame, prune_at: str | None = None) -> DataFrame:
+def neighbor_counts_in(
+    cells: DataFrame, probe_cells: DataFrame, params: DataFrame, prune_at: str | None = None, stats: DataFrame | None = None
+) -> DataFrame:
     """Neighbour counts for the points of ``probe_cells`` only (``dataset_id, i, j``).
 
     With ``prune_at``, points proven to have at least that many neighbours are
-    left out (see ``within_counts``).
+    left out (see ``within_counts``). ``stats`` is ``cell_boxes(cells, None)``
+    when the caller has it already.
     """
     coords = distinct_coords(cells)
-    probe = coords.join(probe_cells.select("dataset_id", "i", "j"), ["dataset_id", "i", "j"], "left_semi")
-    counts = within_counts(probe, coords, params, prune_at=prune_at)
+    keys = probe_cells.select("dataset_id", "i", "j")
+    probe = coords.join(keys, ["dataset_id", "i", "j"], "left_semi")
+    stats = stats if stats is not None else cell_boxes(cells, weight=None)
+    counts = within_counts(
+        probe, coords, params, prune_at=prune_at,
+        probe_boxes=stats.join(keys, ["dataset_id", "i", "j"], "left_semi"), target_boxes=stats,
+    )
     probe_points = cells.join(probe_cells.select("dataset_id", "i", "j"), ["dataset_id", "i", "j"], "left_semi")
     return probe_points.join(counts.select(*_KEY, "within"), _KEY).select(
         "point_id", "dataset_id", "x", "y", "i", "j", (F.col("within") - 1).alias("neighbors")

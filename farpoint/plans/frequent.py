@@ -35,8 +35,11 @@ def stream_items(spark: SparkSession, root: str, streams: DataFrame) -> DataFram
 
 
 def _prefix(spark: SparkSession, root: str):
+    """The prefix rows, persisted: every query reads them several times (counts,
+    samples, totals). The numbering is deterministic, so partitions lost with an
+    executor are recomputed to the same rows."""
     streams = stream_params(spark, root)
-    pre = fq.prefix(stream_items(spark, root, streams), streams)
+    pre = fq.prefix(stream_items(spark, root, streams), streams).persist()
     return pre, streams
 
 

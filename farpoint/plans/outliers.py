@@ -16,10 +16,15 @@ from farpoint.operators.joins import top_k_per_group
 from farpoint.plans.common import OUTLIER_PARAMS, SQL_CELLS, SQL_NEIGHBORS, SQL_USABLE_POINTS, gridded
 
 
-def grid_classes(cells: DataFrame, params: DataFrame) -> DataFrame:
+def cell_stats(cells: DataFrame) -> DataFrame:
+    """Per non-empty cell: size and bounding box, the one cell aggregation every query shares."""
+    return neighbors.cell_boxes(cells, weight=None)
+
+
+def grid_classes(cells: DataFrame, params: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Non-empty cells with ``size, n3, n7, class``."""
-    counts = grid.cell_counts(cells)
-    return grid.classify_cells(grid.cell_neighborhoods(counts), params)
+    stats = stats if stats is not None else cell_stats(cells)
+    return grid.classify_cells(grid.cell_neighborhoods(stats), params)
 
 
 def exact_outlier_points(cells: DataFrame, params: DataFrame, classes: DataFrame | None = None) -> DataFrame:
@@ -29,9 +34,10 @@ def exact_outlier_points(cells: DataFrame, params: DataFrame, classes: DataFrame
     points are probed, and probing stops early for points proven to have ``M``
     neighbours. Returns ``point_id, dataset_id, x, y, i, j, neighbors``.
     """
-    classes = classes if classes is not None else grid_classes(cells, params)
+    stats = cell_stats(cells)
+    classes = classes if classes is not None else grid_classes(cells, params, stats)
     candidates = classes.filter(F.col("class") != grid.INLIER)
-    counted = neighbors.neighbor_counts_in(cells, candidates, params, prune_at="min_neighbors")
+    counted = neighbors.neighbor_counts_in(cells, candidates, params, prune_at="min_neighbors", stats=stats)
     m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
     return counted.join(m, "dataset_id").filter(F.col("neighbors") < F.col("_m")).drop("_m")
 
@@ -184,8 +190,9 @@ def outlier_bounds_check(spark: SparkSession, root: str) -> DataFrame:
 def uncertain_point_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Exact neighbour count and outlier flag of every point in an uncertain cell."""
     cells, params = gridded(spark, root)
-    uncertain = grid_classes(cells, params).filter(F.col("class") == grid.UNCERTAIN)
-    counted = neighbors.neighbor_counts_in(cells, uncertain, params)
+    stats = cell_stats(cells)
+    uncertain = grid_classes(cells, params, stats).filter(F.col("class") == grid.UNCERTAIN)
+    counted = neighbors.neighbor_counts_in(cells, uncertain, params, stats=stats)
     m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
     return counted.join(m, "dataset_id").select(
         "point_id", "dataset_id", "neighbors", (F.col("neighbors") < F.col("_m")).alias("is_outlier")

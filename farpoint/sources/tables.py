@@ -63,9 +63,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: The unique row id of each table, used to spread small scans evenly.
+ROW_KEYS = {"point_sets": "dataset_id", "points": "point_id", "point_lines": "line_id", "streams": "stream_id", "item_arrivals": "seq"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Batch read of one table with its explicit schema.
+
+    A scan yields one task per file split; a large table has many and is left
+    as scanned. A table stored as fewer splits than the cluster has cores (one
+    small file) is hash-spread on its row id, so the work after the scan runs in
+    parallel.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if name in ("points", "point_lines", "item_arrivals") and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, ROW_KEYS[name])
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
