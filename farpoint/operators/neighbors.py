@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import BLOCK7, box, box_max_dist, box_min_dist, dist, offsets, point_box
+from farpoint.functions.geometry import BLOCK7, box, box_max_dist, box_min_dist, cell_side, dist, offsets, point_box
 from farpoint.operators.joins import join_small
 
 #: Forward half of the 7x7 block (the cell itself included), so each unordered cell pair meets once.
@@ -28,6 +28,11 @@ HALF_BLOCK7 = [(di, dj) for di, dj in BLOCK7 if di > 0 or (di == 0 and dj >= 0)]
 
 _KEY = ["dataset_id", "x", "y"]
 
+#: Straddled target cells holding more points than this are split into sub-boxes.
+REFINE_ABOVE = 256
+#: Sub-boxes per cell side when a cell is refined.
+SUB_PER_SIDE = 8
+
 
 def distinct_coords(cells: DataFrame) -> DataFrame:
     """Distinct coordinates per data set with their multiplicity ``mult``.
@@ -138,7 +143,7 @@ def within_counts(
         *[F.when(is_whole, F.col(c)).when(p_far <= F.col("_d"), F.col(ts)).otherwise(F.lit(0)).alias(c) for c, ts, _ in weights],
     )
     straddle = expanded.filter(~is_whole & ~(p_far <= F.col("_d")) & (p_near <= F.col("_d"))).select(
-        "dataset_id", "x", "y", "i", "j", "ti", "tj", "_d"
+        "dataset_id", "x", "y", "i", "j", "ti", "tj", "tsize", "_d"
     )
 
     if prune_at is not None:
@@ -148,15 +153,20 @@ def within_counts(
         direct = bound
         straddle = straddle.join(bound.select(*_KEY), _KEY, "left_semi")
 
+    # Straddled cells with many points are refined into sub-boxes first.
+    small, big = straddle.filter(F.col("tsize") <= REFINE_ABOVE), straddle.filter(F.col("tsize") > REFINE_ABOVE)
+    sub_whole, sub_matched = _refine(big, target, target_boxes, d, weights)
+
     targets = target.select(
         "dataset_id", F.col("i").alias("ti"), F.col("j").alias("tj"),
         F.col("x").alias("tx"), F.col("y").alias("ty"), *[F.col(w).alias(f"_w_{w}") for _, _, w in weights],
     )
     matched = (
-        straddle.join(targets, ["dataset_id", "ti", "tj"])
+        small.join(targets, ["dataset_id", "ti", "tj"])
         .filter(dist(F.col("x"), F.col("y"), F.col("tx"), F.col("ty")) <= F.col("_d"))
         .select("dataset_id", "x", "y", "i", "j", *[F.col(f"_w_{w}").alias(c) for c, _, w in weights])
     )
+    direct = direct.unionByName(sub_whole).unionByName(sub_matched)
     names = ["within"] + [f"within_{w}" for w in extra]
     return (
         direct.unionByName(matched)
@@ -165,6 +175,51 @@ def within_counts(
     )
 
 
+def _refine(straddle: DataFrame, target: DataFrame, target_boxes: DataFrame, d: DataFrame, weights) -> tuple[DataFrame, DataFrame]:
+    """Counts for (probe, big target cell) rows through the cell's sub-boxes.
+
+    The target points of big cells are grouped on a finer grid (``SUB_PER_SIDE``
+    per side) with their bounding boxes. Each probe meets the non-empty
+    sub-boxes of its straddled cell: a sub-box wholly within D counts at once,
+    one wholly beyond is skipped, and only straddled sub-boxes are compared point
+    by point. This bounds the work next to a very dense cell by the points near
+    the circle's edge, and spreads a hot cell's join key over its sub-boxes.
+    Returns the whole-sub-box contributions and the point-by-point ones.
+    """
+    big_cells = target_boxes.filter(F.col("size") > REFINE_ABOVE).select("dataset_id", "i", "j")
+    fine = (
+        target.join(big_cells, ["dataset_id", "i", "j"], "left_semi")
+        .join(d, "dataset_id")
+        .withColumn("si", F.floor(F.col("x") / (cell_side(F.col("_d")) / SUB_PER_SIDE)).cast("long"))
+        .withColumn("sj", F.floor(F.col("y") / (cell_side(F.col("_d")) / SUB_PER_SIDE)).cast("long"))
+        .drop("_d")
+    )
+    sub_boxes = fine.groupBy("dataset_id", "i", "j", "si", "sj").agg(
+        *[F.sum(w).cast("long").alias(ts) for _, ts, w in weights],
+        F.min("x").alias("t_x0"), F.max("x").alias("t_x1"), F.min("y").alias("t_y0"), F.max("y").alias("t_y1"),
+    ).withColumnRenamed("i", "ti").withColumnRenamed("j", "tj")
+    met = straddle.drop("tsize").join(sub_boxes, ["dataset_id", "ti", "tj"])
+    pbox = point_box(F.col("x"), F.col("y"))
+    p_far = box_max_dist(pbox, box("t_"))
+    p_near = box_min_dist(pbox, box("t_"))
+    whole = met.filter(p_far <= F.col("_d")).select(
+        "dataset_id", "x", "y", "i", "j", *[F.col(ts).alias(c) for c, ts, _ in weights]
+    )
+    edge = met.filter(~(p_far <= F.col("_d")) & (p_near <= F.col("_d"))).select(
+        "dataset_id", "x", "y", "i", "j", "ti", "tj", "si", "sj", "_d"
+    )
+    pts = fine.select(
+        "dataset_id", F.col("i").alias("ti"), F.col("j").alias("tj"), "si", "sj",
+        F.col("x").alias("tx"), F.col("y").alias("ty"), *[F.col(w).alias(f"_w_{w}") for _, _, w in weights],
+    )
+    matched = (
+        edge.join(pts, ["dataset_id", "ti", "tj", "si", "sj"])
+        .filter(dist(F.col("x"), F.col("y"), F.col("tx"), F.col("ty")) <= F.col("_d"))
+        .select("dataset_id", "x", "y", "i", "j", *[F.col(f"_w_{w}").alias(c) for c, _, w in weights])
+    )
+    return whole, matched
+
+
 def neighbor_counts(cells: DataFrame, params: DataFrame) -> DataFrame:
     """Other points within ``dist_d`` of every point: ``point_id, dataset_id, neighbors``.
 

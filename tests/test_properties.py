@@ -1,10 +1,12 @@
 """Random point sets against brute force: exact counts, the grid sandwich and FFT laws."""
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from farpoint.operators import fft, grid, kcenter, neighbors
+from farpoint.plans import outliers
 from farpoint.sources.params import small_table
 
 coords = st.lists(
@@ -80,3 +82,23 @@ def test_fft_radius_never_grows_and_paths_agree(spark, rows):
     two = kcenter.two_round_centers(df, params).orderBy("dataset_id", "rank").collect()
     seq = kcenter.sequential_centers(df, params).orderBy("dataset_id", "rank").collect()
     assert [r.point_id for r in two] == [r.point_id for r in seq]
+
+
+@SETTINGS
+@given(rows=coords, d=st.sampled_from([0.5, 1.0, 2.5]), m=st.integers(0, 6))
+def test_refined_cells_give_the_same_counts(spark, rows, d, m, monkeypatch_refine):
+    pts, df, params = _frames(spark, rows, d, m)
+    cells = grid.assign_cells(df, params)
+    got = {r.point_id: r.neighbors for r in neighbors.neighbor_counts(cells, params).collect()}
+    assert got == _brute(pts, d)
+    outl = {r.point_id for r in outliers.exact_outlier_points(cells, params).collect()}
+    assert outl == {pid for pid, n in _brute(pts, d).items() if n < m}
+
+
+@pytest.fixture(scope="module")
+def monkeypatch_refine():
+    """Refines every straddled cell, however small, so the sub-box path runs on tiny inputs."""
+    saved = neighbors.REFINE_ABOVE
+    neighbors.REFINE_ABOVE = 0
+    yield
+    neighbors.REFINE_ABOVE = saved
