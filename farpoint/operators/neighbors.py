@@ -87,6 +87,7 @@ def within_counts(
     extra: tuple[str, ...] = (),
     probe_boxes: DataFrame | None = None,
     target_boxes: DataFrame | None = None,
+    refine: bool | None = None,
 ) -> DataFrame:
     """For each probe coordinate, the number of target points within ``dist_d`` of it.
 
@@ -105,6 +106,10 @@ def within_counts(
     target) may be passed in when the caller already has them, so one cell
     aggregation serves both the grid classes and the exact counts.
 
+    ``refine`` says whether any target cell holds more than ``REFINE_ABOVE``
+    points; when None it is read off ``target_boxes`` (pass persisted boxes to
+    make that check cheap). Without big cells the sub-box branch is left out.
+
     Returns ``dataset_id, x, y, i, j, within`` (+ ``within_<name>``). A probe
     coordinate with no target cell in reach may be missing (its counts are 0).
     """
@@ -153,9 +158,14 @@ def within_counts(
         direct = bound
         straddle = straddle.join(bound.select(*_KEY), _KEY, "left_semi")
 
-    # Straddled cells with many points are refined into sub-boxes first.
-    small, big = straddle.filter(F.col("tsize") <= REFINE_ABOVE), straddle.filter(F.col("tsize") > REFINE_ABOVE)
-    sub_whole, sub_matched = _refine(big, target, target_boxes, d, weights)
+    if refine is None:
+        refine = target_boxes.filter(F.col("size") > REFINE_ABOVE).limit(1).count() > 0
+    small = straddle
+    if refine:
+        # Straddled cells with many points are refined into sub-boxes first.
+        small, big = straddle.filter(F.col("tsize") <= REFINE_ABOVE), straddle.filter(F.col("tsize") > REFINE_ABOVE)
+        sub_whole, sub_matched = _refine(big, target, target_boxes, d, weights)
+        direct = direct.unionByName(sub_whole).unionByName(sub_matched)
 
     targets = target.select(
         "dataset_id", F.col("i").alias("ti"), F.col("j").alias("tj"),
@@ -166,7 +176,6 @@ def within_counts(
         .filter(dist(F.col("x"), F.col("y"), F.col("tx"), F.col("ty")) <= F.col("_d"))
         .select("dataset_id", "x", "y", "i", "j", *[F.col(f"_w_{w}").alias(c) for c, _, w in weights])
     )
-    direct = direct.unionByName(sub_whole).unionByName(sub_matched)
     names = ["within"] + [f"within_{w}" for w in extra]
     return (
         direct.unionByName(matched)
@@ -227,7 +236,7 @@ def neighbor_counts(cells: DataFrame, params: DataFrame) -> DataFrame:
     an isolated point gets 0.
     """
     coords = distinct_coords(cells)
-    stats = cell_boxes(cells, weight=None)
+    stats = cell_boxes(cells, weight=None).persist()
     counts = within_counts(coords, coords, params, probe_boxes=stats, target_boxes=stats)
     return cells.join(counts.select(*_KEY, "within"), _KEY).select(
         "point_id", "dataset_id", (F.col("within") - 1).alias("neighbors")
@@ -244,14 +253,15 @@ def neighbor_counts_in(
     when the caller has it already.
     """
     coords = distinct_coords(cells)
-    keys = probe_cells.select("dataset_id", "i", "j")
+    # One row per probe cell; persisted because three branches filter by it.
+    keys = probe_cells.select("dataset_id", "i", "j").persist()
     probe = coords.join(keys, ["dataset_id", "i", "j"], "left_semi")
-    stats = stats if stats is not None else cell_boxes(cells, weight=None)
+    stats = stats if stats is not None else cell_boxes(cells, weight=None).persist()
     counts = within_counts(
         probe, coords, params, prune_at=prune_at,
         probe_boxes=stats.join(keys, ["dataset_id", "i", "j"], "left_semi"), target_boxes=stats,
     )
-    probe_points = cells.join(probe_cells.select("dataset_id", "i", "j"), ["dataset_id", "i", "j"], "left_semi")
+    probe_points = cells.join(keys, ["dataset_id", "i", "j"], "left_semi")
     return probe_points.join(counts.select(*_KEY, "within"), _KEY).select(
         "point_id", "dataset_id", "x", "y", "i", "j", (F.col("within") - 1).alias("neighbors")
     )

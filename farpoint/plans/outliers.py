@@ -17,8 +17,12 @@ from farpoint.plans.common import OUTLIER_PARAMS, SQL_CELLS, SQL_NEIGHBORS, SQL_
 
 
 def cell_stats(cells: DataFrame) -> DataFrame:
-    """Per non-empty cell: size and bounding box, the one cell aggregation every query shares."""
-    return neighbors.cell_boxes(cells, weight=None)
+    """Per non-empty cell: size and bounding box, the one cell aggregation every query shares.
+
+    Persisted: one row per non-empty cell, read by the grid classes, the cell
+    pairs and the check for very dense cells.
+    """
+    return neighbors.cell_boxes(cells, weight=None).persist()
 
 
 def grid_classes(cells: DataFrame, params: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -31,13 +35,12 @@ def exact_outlier_points(cells: DataFrame, params: DataFrame, classes: DataFrame
     """Usable points with fewer than ``min_neighbors`` neighbours, with their cell and count.
 
     Only cells that are not inliers (``n3 <= M``) can hold outliers, so only their
-    points are probed, and probing stops early for points proven to have ``M``
-    neighbours. Returns ``point_id, dataset_id, x, y, i, j, neighbors``.
+    points are probed. Returns ``point_id, dataset_id, x, y, i, j, neighbors``.
     """
     stats = cell_stats(cells)
     classes = classes if classes is not None else grid_classes(cells, params, stats)
     candidates = classes.filter(F.col("class") != grid.INLIER)
-    counted = neighbors.neighbor_counts_in(cells, candidates, params, prune_at="min_neighbors", stats=stats)
+    counted = neighbors.neighbor_counts_in(cells, candidates, params, stats=stats)
     m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
     return counted.join(m, "dataset_id").filter(F.col("neighbors") < F.col("_m")).drop("_m")
 
