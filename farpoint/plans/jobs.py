@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import BLOCK7, offsets
 from farpoint.operators import grid, kcenter, neighbors
 from farpoint.operators.joins import top_k_per_group
 from farpoint.plans.clustering import KCENTER_OUTLIERS_SQL, kcenter_radius_outliers
@@ -134,74 +133,68 @@ def _latest(changes: DataFrame) -> DataFrame:
     ).drop("batch")
 
 
+def merge_changes(cells: DataFrame, params: DataFrame) -> DataFrame:
+    """Every row each load batch upserts: ``point_id, dataset_id, neighbors, is_outlier, as_of_batch, batch``.
+
+    A point changes at its own batch and at each later batch that brings it a
+    neighbour; its count after batch ``b`` is its neighbours loaded up to ``b``.
+    From the pairs within D (each with both points' batches), each point gets a
+    histogram of its neighbours' batches (at most one row per batch) and a running
+    sum over it. Batch ``b``'s rows depend only on points loaded up to ``b``.
+    """
+    pairs = neighbors.pairs_within(cells, params).select("id_a", "id_b")
+    both = pairs.select(F.col("id_a").alias("p"), F.col("id_b").alias("q")).unionByName(
+        pairs.select(F.col("id_b").alias("p"), F.col("id_a").alias("q"))
+    )
+    batch_of = cells.select(F.col("point_id").alias("q"), F.col("load_batch").alias("batch"))
+    hist = both.join(batch_of, "q").groupBy("p", "batch").agg(F.count(F.lit(1)).alias("n"))
+    own = cells.select(F.col("point_id").alias("p"), "dataset_id", F.col("load_batch").alias("own"))
+    arrivals = own.select("p", F.col("own").alias("batch"), F.lit(0).cast("long").alias("n"))
+    events = hist.unionByName(arrivals).groupBy("p", "batch").agg(F.sum("n").alias("n"))
+    upto = Window.partitionBy("p").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
+    return (
+        events.withColumn("neighbors", F.sum("n").over(upto).cast("long"))
+        .join(own, "p")
+        .filter(F.col("batch") >= F.col("own"))
+        .join(m, "dataset_id")
+        .select(
+            F.col("p").alias("point_id"), "dataset_id", "neighbors", (F.col("neighbors") < F.col("_m")).alias("is_outlier"),
+            F.col("batch").cast("int").alias("as_of_batch"), F.col("batch").cast("int").alias("batch"),
+        )
+    )
+
+
 def outlier_flags_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keeps a per-point outlier table current as daily loads land.
 
-    Loads are applied in ``load_batch`` order. For batch ``b``: new points get
-    their neighbour count among all points loaded so far; earlier points within D
-    of a new point get the number of new neighbours added and ``as_of_batch = b``.
-    The changed rows are upserted as ``changes/batch=b`` and the batch is then
-    marked done, so re-running a batch rewrites the same rows and a restart
-    resumes after the last finished batch. The returned table (latest row per
-    point) equals a full recomputation.
+    Loads are applied in ``load_batch`` order: batch ``b`` upserts its new points
+    (neighbours among all points loaded so far) and the earlier points that gain
+    neighbours from it (``as_of_batch = b``), as ``changes/batch=b``, and is then
+    marked done. Re-running a batch rewrites the same rows, and a restart skips
+    the finished batches. The upsert rows of all pending batches come from one
+    distributed pass (``merge_changes``) rather than one small job chain per
+    batch. The returned table (latest row per point) equals a full recomputation.
     """
     out = out or work_dir(spark, "outlier-flags")
     params = point_params(spark, root, OUTLIER_PARAMS)
     pts = usable_points(spark, root, ("load_batch",)).join(params.select("dataset_id"), "dataset_id")
-    cells = grid.assign_cells(pts, params).persist()
-    m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
-    batches = [r["load_batch"] for r in cells.select("load_batch").distinct().orderBy("load_batch").collect()]
+    cells = grid.assign_cells(pts, params)
+    changes = merge_changes(cells, params).persist()
+    batches = [r["batch"] for r in changes.select("batch").distinct().orderBy("batch").collect()]
     changes_path = f"{out}/changes"
     try:
         for b in batches:
             if _exists(spark, f"{out}/_done/batch={b}"):
                 continue
-            new = cells.filter(F.col("load_batch") == b)
-            # Only points in cells within 3 of a new point's cell can be its neighbours.
-            reach = (
-                new.select("dataset_id", "i", "j").distinct()
-                .select("dataset_id", "i", "j", F.explode(offsets(BLOCK7)).alias("o"))
-                .select("dataset_id", (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j"))
-                .distinct()
-            )
-            near = cells.filter(F.col("load_batch") <= b).join(reach, ["dataset_id", "i", "j"], "left_semi")
-            # One pass counts, around every nearby coordinate, all points so far and the new points alone.
-            coords = near.groupBy("dataset_id", "x", "y", "i", "j").agg(
-                F.count(F.lit(1)).alias("mult"), F.sum((F.col("load_batch") == b).cast("long")).alias("new")
-            )
-            counted = neighbors.within_counts(coords, coords, params, extra=("new",)).select(
-                "dataset_id", "x", "y", "within", "within_new"
-            )
-            fresh = new.join(counted, ["dataset_id", "x", "y"]).select(
-                "point_id", "dataset_id", (F.col("within") - 1).alias("neighbors")
-            )
-            # Earlier points gain the new points within D of them.
-            touched = (
-                near.filter(F.col("load_batch") < b)
-                .join(counted.filter(F.col("within_new") > 0), ["dataset_id", "x", "y"])
-                .select("point_id", F.col("within_new").alias("_add"))
-            )
-            rows = fresh.withColumn("as_of_batch", F.lit(b))
-            if b != batches[0]:
-                earlier = spark.read.parquet(changes_path).filter(F.col("batch") < b)
-                prior = _latest(earlier.join(touched.select("point_id"), "point_id", "left_semi"))
-                bumped = prior.join(touched, "point_id").select(
-                    "point_id", "dataset_id", (F.col("neighbors") + F.col("_add")).alias("neighbors"), F.lit(b).alias("as_of_batch")
-                )
-                rows = rows.unionByName(bumped)
-            rows = rows.join(m, "dataset_id").select(
-                "point_id", "dataset_id", "neighbors", (F.col("neighbors") < F.col("_m")).alias("is_outlier"),
-                F.col("as_of_batch").cast("int"),
-            )
-            rows.write.mode("overwrite").parquet(f"{changes_path}/batch={b}")
+            changes.filter(F.col("batch") == b).drop("batch").write.mode("overwrite").parquet(f"{changes_path}/batch={b}")
             spark.createDataFrame([(b,)], "batch int").write.mode("overwrite").parquet(f"{out}/_done/batch={b}")
     finally:
-        cells.unpersist()
+        changes.unpersist()
     if not batches:
         return spark.createDataFrame([], "point_id bigint, dataset_id bigint, neighbors bigint, is_outlier boolean, as_of_batch int")
     return _latest(spark.read.parquet(changes_path)).select("point_id", "dataset_id", "neighbors", "is_outlier", "as_of_batch")
 
-
 _OD_SQL_INPUT = """
 ps AS (
   SELECT * FROM point_sets
