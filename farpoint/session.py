@@ -59,8 +59,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Python kernels (``applyInPandas``) are pickled by reference to their module,
     so executors must import ``farpoint``. When the package is not installed on
-    the cluster, a zip of it is added with ``addPyFile``.
+    the cluster, a zip of it is written to the shared working folder and added
+    with ``addPyFile``, which ships it to every executor.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -68,12 +70,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="farpoint-pkg-"), "farpoint.zip")
-    with zipfile.ZipFile(target, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for folder, _, files in os.walk(pkg):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{work_dir(spark, 'package')}/farpoint.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
