@@ -8,8 +8,6 @@ with the reason instead of failing the job.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from farpoint.plans.common import KCENTER_PARAMS, OUTLIER_PARAMS, gridded, point
 from farpoint.plans.outliers import exact_outlier_points, grid_classes
 from farpoint.plans.quality import INGEST_POINT_FILES_SQL, REJECTED_POINT_LINES_SQL, ingest_point_lines
 from farpoint.session import work_dir
-from farpoint.sources.params import point_set_checks, small_table
+from farpoint.sources.params import point_set_checks
 from farpoint.sources.tables import read_table
 
 
