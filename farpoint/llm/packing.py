@@ -8,7 +8,10 @@ is shuffled; a task's last few sequences are its only poorly filled ones.
 
 from __future__ import annotations
 
+import json
 import os
+import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +27,9 @@ from farpoint.session import ship_package
 POOL_TOKENS = 16 << 20
 
 #: Encoded words that a worker keeps at most.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+
+_PUNCTUATION = string.punctuation.encode()
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -80,8 +85,9 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], l
 class WordEncoder:
     """Token ids of texts, word by word, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never merge across it, the ids of a text are
-    those of its words in turn. Words repeat, so each is encoded once and then looked up.
+    For tokenizers that drop white space and never merge across it or between letters and
+    punctuation, the ids of a text are those of its parts in turn. Words repeat, so each is
+    encoded once and then looked up.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -90,6 +96,10 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
@@ -99,11 +109,48 @@ class WordEncoder:
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
+            self._learn({w for w in words if w not in self.known})
             return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encodes new words: letters all at once, then other parts one by one, then words made of both."""
+        made = {}
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if _letters(stem):
+                made[word] = (stem, word[len(stem) :])
+        parts = {part for pair in made.values() for part in pair if part and part not in self.known}
+        self._encode_letters([part for part in parts if _letters(part)])
+        rest = [part for part in parts | (words - made.keys()) if part not in self.known]
+        for part, found in zip(rest, self.tokenizer.encode_batch([r.decode("utf-8", "replace") for r in rest], add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, (stem, tail) in made.items():
+            if tail:
+                self.known[word] = self.known[stem] + self.known[tail]
+
+    def _encode_letters(self, words: list[bytes]) -> None:
+        """Encodes words of letters in one text, where each ends with the only token that closes a word.
+
+        Without such tokens, the words are left to be encoded one by one.
+        """
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, dtype="<u4")
+        stops = np.flatnonzero(self.ends[ids]) + 1 if len(ids) else []
+        if len(stops) == len(words):
+            data, at = ids.tobytes(), 0
+            for word, stop in zip(words, (4 * np.asarray(stops)).tolist(), strict=True):
+                self.known[word] = data[at:stop]
+                at = stop
+
+
+def _letters(word: bytes) -> bool:
+    """Whether a lower-cased word has letters only, also once composed and lower-cased as tokenizers do."""
+    if word.isalpha():
+        return True
+    try:
+        return unicodedata.normalize("NFC", word.decode()).lower().isalpha()
+    except UnicodeDecodeError:
+        return False
+
 
 _ENCODERS: dict[int, WordEncoder] = {}
 

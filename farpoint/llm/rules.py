@@ -40,52 +40,55 @@ RULES = (
     Rule("symbols", "n_symbols / n_words", high=0.5),
     Rule("duplicate_lines", "n_dup_lines / n_lines", high=0.5),
     Rule("stop_words", "n_stop_words", low=1),
-    Rule("capitals", "n_capitals / word_chars", high=0.6),
+    Rule("capitals", "n_capitals / n_words", high=0.6),
 )
 
 
-def repeated_words(hashes: Column, n_words: Column, window: int) -> Column:
-    """How many words lie in a window of ``window`` words that occurs twice or more; ``hashes`` has one entry per window."""
-    at = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def _window_hashes(words: Column, window: int) -> Column:
+    """One hash per run of ``window`` words."""
+    starts = F.when(F.size(words) >= window, F.sequence(F.lit(1), F.size(words) - (window - 1))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
 
-    def covered(sorted_windows: Column) -> Column:
-        n = F.size(sorted_windows)
-        nothing = F.struct(F.lit(None).cast("long").alias("h"), F.lit(-1).alias("i"))
-        before = F.concat(F.array(nothing), F.slice(sorted_windows, 1, n - 1))
-        after = F.concat(F.slice(sorted_windows, 2, n), F.array(nothing))
-        same = F.arrays_zip(sorted_windows.alias("w"), before.alias("b"), after.alias("a"))
-        hit = F.filter(same, lambda x: F.coalesce(x["w"]["h"] == x["b"]["h"], F.lit(False)) | F.coalesce(x["w"]["h"] == x["a"]["h"], F.lit(False)))
-        return F.sort_array(F.transform(hit, lambda x: x["w"]["i"]))
 
-    def total(starts: Column) -> Column:
-        following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(2**31 - 1)))
-        return F.aggregate(F.zip_with(starts, following, lambda s, t: F.least(t - s, F.lit(window))), F.lit(0), lambda a, x: a + x)
+def _repeated(windows: Column) -> Column:
+    """Where windows start that occur twice or more, in order; ``windows`` are sorted pairs of hash and start."""
+    n = F.size(windows)
+    nothing = F.array(F.struct(F.lit(None).cast("long").alias("h"), F.lit(-1).alias("i")))
+    before = F.concat(nothing, F.slice(windows, 1, n - 1))
+    after = F.concat(F.slice(windows, 2, n), nothing)
+    same = F.zip_with(F.zip_with(windows, before, lambda w, x: F.struct(w.alias("w"), (w["h"] == x["h"]).alias("hit"))), after, lambda w, x: F.when(w["hit"] | (w["w"]["h"] == x["h"]), w["w"]["i"]))
+    return F.sort_array(F.filter(same, lambda i: i.isNotNull()))
 
-    repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-    return F.when(repeats, total(covered(at))).otherwise(0).cast("long")
+
+def _covered(starts: Column, window: int) -> Column:
+    """How many words lie in windows that begin at ``starts``."""
+    following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(2**31 - 1)))
+    return F.aggregate(F.zip_with(starts, following, lambda s, t: F.least(t - s, F.lit(window))), F.lit(0), lambda total, x: total + x)
 
 
 def text_statistics(docs: DataFrame, keep: list[str], text: str = "text", window: int = 8) -> DataFrame:
-    """``keep`` and the counts that rules are written in, one row per row of ``docs``; a null text counts as empty."""
+    """``keep`` and the counts that rules are written in, one row per row of ``docs``; a null text counts as empty.
+
+    Columns that later ones use more than once are projected first, so each is computed once.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     staged = docs.select(
         *keep,
-        F.regexp_extract_all(body, F.lit(f"({WORD})"), F.lit(1)).alias("__words"),
+        F.array_remove(F.split(body, r"[\x20\x09-\x0D]+"), "").alias("__words"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)).alias("__lines"),
-        F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(body, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(body, r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
+        F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count(body, F.lit("[A-Z]{2,}")).cast("long").alias("n_capitals"),
     )
-    n = F.size("__words")
-    starts = F.when(n >= window, F.sequence(F.lit(1), n - (window - 1))).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("__words", i, window)))
-    staged = staged.withColumn("__windows", hashes)
+    staged = staged.withColumn("__windows", _window_hashes(F.col("__words"), window))
+    repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
+    pairs = F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    staged = staged.withColumn("__sorted", F.when(repeats, F.sort_array(pairs))).withColumn("__starts", _repeated(F.col("__sorted")))
     return staged.select(
-        *keep, n.cast("long").alias("n_words"), "word_chars", "n_symbols",
+        *keep, F.size("__words").cast("long").alias("n_words"), F.length(F.array_join("__words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("__windows"), n, window).alias("n_repeat_words"),
+        F.coalesce(_covered(F.col("__starts"), window), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("__lines").cast("long").alias("n_lines"),
-        F.size(F.array_intersect(F.transform("__words", F.lower), F.array(*map(F.lit, STOP_WORDS)))).cast("long").alias("n_stop_words"),
+        F.size(F.array_intersect("__words", F.array(*map(F.lit, STOP_WORDS)))).cast("long").alias("n_stop_words"),
         "n_capitals",
     )
 
