@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.text import WORD, read_documents
+from farpoint.session import work_dir
 
 #: Documents of a source are numbered in buckets of about this many.
 BUCKET_DOCS = 20_000
@@ -63,10 +64,13 @@ def mix_sources(
     """
     ramps = ramps or [(1.25, 0.75), (0.75, 1.25), (1.0, 1.0)]
     # ``__key`` stands for the source in joins, where null would match nothing.
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "mixing")
     sized = docs.select(
         F.col("doc_id"), F.col("source"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("__key"), F.xxhash64("doc_id", "text").alias("__hash"),
     )
+    sized.write.parquet(f"{folder}/sizes")
+    sized = spark.read.schema(sized.schema).parquet(f"{folder}/sizes")
     buckets = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BUCKET_DOCS))).cast("long")
     by_source = sized.groupBy("__key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"), buckets.alias("__buckets"))
     targets = source_targets(by_source.select("source", "source_size"), weights, share, most).withColumn(
@@ -79,7 +83,10 @@ def mix_sources(
     turn = (F.col("__rank") % len(ramps) + 1).cast("int")
     plan = plan.withColumn("__start", F.element_at(starts, turn)).withColumn("__end", F.element_at(ends, turn)).drop("__rank")
 
-    placed = sized.join(plan, "__key").withColumn("__bucket", F.pmod("__hash", F.col("__buckets")))
+    # Written, the plan has a known size, by which Spark decides whether to broadcast it.
+    plan.write.parquet(f"{folder}/plan")
+    plan = spark.read.schema(plan.schema).parquet(f"{folder}/plan")
+    placed = sized.join(plan, "__key").withColumn("__bucket", F.pmod("__hash", F.col("__buckets"))).repartition("__key", "__bucket")
     in_bucket = placed.groupBy("__key", "__bucket").agg(F.sum("size").alias("__words"))
     earlier = Window.partitionBy("__key").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = in_bucket.select("__key", "__bucket", F.coalesce(F.sum("__words").over(earlier), F.lit(0)).alias("__offset"))

@@ -4,7 +4,8 @@ Each hash function of a document's shingles gives two signature values, its mini
 its maximum, which halves the hash evaluations. Documents that agree on a band of values
 are candidates. Copies with equal sets are merged first, and within a band every set is
 compared with one pivot, so a group of thousands costs thousands of comparisons, not
-millions; only sets that this leaves apart are compared with each other.
+millions. Sets that this leaves apart meet other pivots, and those still apart are compared
+with each other only if they share one of their rarest shingles, as similar sets must.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.text import mix64, read_documents, slices, text_bytes, word_hashes
@@ -22,6 +23,9 @@ from farpoint.session import ship_package, work_dir
 #: Values per band and bands: a pair at similarity 0.8 shares a band with probability 0.999.
 BAND_VALUES, BANDS = 6, 24
 
+#: How often sets that are still apart from others in their band meet another pivot.
+TURNS = 2
+
 _FUNCTIONS = BAND_VALUES * BANDS // 2
 _RANDOM = np.random.Generator(np.random.PCG64(6))
 _FLIP = _RANDOM.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32)
@@ -117,6 +121,24 @@ def _similar(percent: int) -> Column:
     return 100 * both >= percent * (F.size("x") + F.size("y") - both)
 
 
+def sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``node``, ``n``, ``other``, ``m``) of ``sets`` with different labels that may be ``percent`` alike; none that are is missing.
+
+    A set that is so like another lacks less than a fixed part of it. So of each set's
+    shingles, taken from the rarest on, the first such part and one more must hold a common one.
+    And two sets can't have more in common than either has of shingles found elsewhere (``held``).
+    """
+    each = sets.select("node", "n", "label", F.explode("shingles").alias("shingle"))
+    found = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("label").alias("low"), F.max("label").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
+    held = F.sum((F.col("times") > 1).cast("long")).over(Window.partitionBy("node"))
+    first = each.join(found, "shingle").withColumn("held", held).withColumn("rank", rank).filter(f"rank <= n - ceil({int(percent)} * n / 100) + 1 and low != high")
+    first = first.select("node", "n", "label", "held", "shingle")
+    other = first.select(F.col("node").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"), F.col("held").alias("other_held"), "shingle")
+    possible = f"100 * least(held, other_held) >= {int(percent)} * (n + m - least(held, other_held))"
+    return first.join(other, "shingle").filter(f"node > other and label != other_label and {possible}").select("node", "n", "other", "m")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups the rows of ``docs`` (``doc_id``, ``text``) whose sets of word runs are similar, directly or through others.
 
@@ -147,17 +169,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         y = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(x, "a").join(y, "b").filter(_similar(percent)).select("a", "b")
 
-    links = saved(confirmed(pairs), f"{folder}/links")
-    labels = connected(links, f"{folder}/first")
-    # Sets that share a band but not a group yet: compare across the groups, skipping pairs already tried.
-    grouped = members.join(labels, "node", "left").select("band", "node", "n", F.coalesce("label", "node").alias("label"))
-    mixed = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band")
-    grouped = grouped.join(mixed, "band")
-    other = grouped.select("band", F.col("node").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"))
-    across = grouped.join(other, "band").filter(f"node > other and label != other_label and {lengths}").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-    across = across.join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(saved(confirmed(across), f"{folder}/across"))
-    labels = connected(links, f"{folder}/second")
+    links, tried = saved(confirmed(pairs), f"{folder}/links-0"), pairs
+    labels = connected(links, f"{folder}/groups-0")
+    for turn in range(1, TURNS + 2):
+        # Only bands whose sets are in several groups can still hold a link that joins groups.
+        grouped = members.join(labels, "node", "left").select("band", "node", "n", F.coalesce("label", "node").alias("label"))
+        pivot = F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", "band", F.lit(turn)))
+        mixed = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), pivot.alias("p"))
+        grouped = grouped.join(mixed.filter("low != high").select("band", "p"), "band")
+        if turn <= TURNS:
+            across = grouped.filter("label != p.label").select("node", "n", F.col("p.node").alias("other"), F.col("p.n").alias("m")).filter(lengths)
+        else:
+            across = sharing_rare(grouped.select("node", "n", "label").distinct().join(shingles, "node"), percent).filter(lengths)
+        across = across.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+        across = saved(across.join(tried, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
+        links = links.unionByName(saved(confirmed(across), f"{folder}/links-{turn}"))
+        labels = connected(links, f"{folder}/groups-{turn}")
+        tried = tried.unionByName(across)
 
     grouped = named.select("node", "doc_id").join(labels, "node")
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
