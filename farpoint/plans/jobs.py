@@ -16,7 +16,7 @@ from farpoint.operators.joins import top_k_per_group
 from farpoint.plans.clustering import KCENTER_OUTLIERS_SQL, kcenter_radius_outliers
 from farpoint.plans.common import KCENTER_PARAMS, OUTLIER_PARAMS, gridded, point_params, usable_points
 from farpoint.plans.outliers import exact_outlier_points, grid_classes
-from farpoint.plans.quality import INGEST_POINT_FILES_SQL, REJECTED_POINT_LINES_SQL, ingest_point_lines
+from farpoint.plans.quality import INGEST_POINT_FILES_SQL, LANDED_POINTS, REJECTED_POINT_LINES_SQL, ingest_point_lines
 from farpoint.session import work_dir
 from farpoint.sources.params import point_set_checks
 from farpoint.sources.tables import read_table
@@ -101,13 +101,13 @@ def raw_file_outlier_job(spark: SparkSession, root: str, out: str | None = None)
     out = out or work_dir(spark, "raw-file-outliers")
     points_path, rejects_path = ingest_point_lines(read_table(spark, root, "point_lines"), out)
     params = point_params(spark, root, OUTLIER_PARAMS)
-    landed = spark.read.parquet(points_path).select("point_id", "dataset_id", "x", "y")
+    landed = spark.read.schema(LANDED_POINTS).parquet(points_path).select("point_id", "dataset_id", "x", "y")
     cells = grid.assign_cells(landed, params)
     classes = grid_classes(cells, params).persist()
     try:
         outl = exact_outlier_points(cells, params, classes)
         summary = outlier_summary_rows(cells, params, classes, outl)
-        rejected = spark.read.parquet(rejects_path).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_r"))
+        rejected = spark.read.schema("dataset_id long").parquet(rejects_path).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_r"))
         summary.join(rejected, "dataset_id", "left").select(
             "dataset_id", "points", F.coalesce("_r", F.lit(0)).cast("long").alias("rejected_lines"),
             "exact_outliers", "sure", "uncertain",

@@ -106,7 +106,7 @@ def pair_count(spark: SparkSession, root: str) -> DataFrame:
     """Per data set: usable points and pairs within D (half the neighbour total)."""
     cells, params = gridded(spark, root)
     return neighbors.neighbor_counts(cells, params).groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("points"), (F.sum("neighbors") / 2).cast("long").alias("pairs")
+        F.count(F.lit(1)).alias("points"), F.expr("sum(neighbors) div 2").alias("pairs")
     )
 
 

@@ -149,11 +149,16 @@ def ingest_point_lines(lines: DataFrame, out: str) -> tuple[str, str]:
     return points_path, rejects_path
 
 
+LANDED_POINTS = "point_id long, file_name string, line_no long, x double, y double, dataset_id long"
+
+
 def ingest_point_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parses raw point files into points, quarantines bad lines, and returns the landed points."""
     out = out or work_dir(spark, "ingest-point-files")
     points_path, _ = ingest_point_lines(read_table(spark, root, "point_lines"), out)
-    return spark.read.parquet(points_path).select("point_id", "dataset_id", "file_name", "line_no", "x", "y")
+    # Partition folders carry no type; without a schema, dataset_id would be read as an int.
+    landed = spark.read.schema(LANDED_POINTS).parquet(points_path)
+    return landed.select("point_id", "dataset_id", "file_name", "line_no", "x", "y")
 
 
 _ITEM_SQL = """

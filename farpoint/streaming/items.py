@@ -1,18 +1,14 @@
 """Streaming frequent items: ingest, running histogram, reservoir and sticky state.
 
-The arrival stream is deduplicated by ``seq`` within a watermark on
-``received_at`` (a redelivery carries the same ``received_at`` as its original),
-so dedup state stays bounded. Each micro-batch (epoch) is then handled as a
-static DataFrame: its items are numbered after the items already taken from
-their stream, cut at ``n_items``, and folded into three states kept as tables:
-
-* ``counts/epoch=e``: the epoch's item counts (the histogram is their sum);
-* ``reservoir/epoch=e``: the ``m`` positions with the smallest draws so far;
-* ``sticky/epoch=e``: tracked items and their counts since admission.
-
-The states use the same draws as the batch operators, so after the last epoch
-they equal the batch results whatever the batching. Streams must arrive in
-``seq`` order across files (each epoch is sorted by ``seq`` internally).
+Input may be cut into micro-batches (epochs) in any way and come in any order. A
+redelivery repeats its original's ``seq``, so it is recognised however late it comes.
+
+The running state of a stream is its prefix: its first ``n_items`` items by ``seq`` among
+those received so far, kept as a table ``prefix/epoch=e``. Its size is bounded by the
+streams' parameters, not by their length. Each epoch merges its items into it; once a
+stream has ``n_items`` items, later arrivals are skipped before any other work. The
+histogram and both samples are functions of the prefix, with the same draws as the batch
+operators, so they equal the batch results.
 """
 
 from __future__ import annotations
@@ -20,46 +16,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.draws import uniform
 from farpoint.operators import frequent as fq
-from farpoint.operators.joins import number_rows, top_k_per_group
+from farpoint.operators.joins import join_small
 from farpoint.plans import frequent as batch
 from farpoint.session import work_dir
 from farpoint.sources.tables import stream_table
-from farpoint.streaming.runner import commit, committed_epochs, last_epoch_before, run_to_end
-
-#: How long a redelivery may trail its original (in ``received_at`` time) and still be recognised.
-DEDUP_DELAY = "1 hour"
-
-
-def deduplicated_arrivals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The arrival stream with redeliveries (equal ``seq``) dropped."""
-    arrivals = stream_table(spark, root, "item_arrivals", max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the wall-clock value is kept as received_at.
-    timed = arrivals.withColumn("_event_time", F.to_utc_timestamp(F.col("received_at").cast("timestamp"), "UTC"))
-    return timed.withWatermark("_event_time", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"]).drop("_event_time")
-
+from farpoint.streaming.runner import commit, committed_epochs, run_to_end
 
 def ingest_item_stream(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lands typed items once per arrival and quarantines other lines; returns the landed items.
 
     Writes ``items/epoch=e`` (seq, stream_id, batch_id, received_at, item) and
-    ``rejected/epoch=e`` (seq, stream_id, line, reason) per micro-batch.
+    ``rejected/epoch=e`` (seq, stream_id, line, reason) per micro-batch, and the arrivals
+    seen in ``seen/epoch=e``. A redelivery has its original's ``batch_id``, so only earlier
+    arrivals of the batch numbers at hand are read to find it.
     """
     out = out or work_dir(spark, "ingest-items")
 
     def handle(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
+        df = fq.arrivals_once(df).persist()
         try:
-            fq.typed_items(df).select("seq", "stream_id", "batch_id", "received_at", "item").write.mode("overwrite").parquet(
+            low, high = df.agg(F.min("batch_id"), F.max("batch_id")).first()
+            earlier = [f"{out}/seen/epoch={e}" for e in committed_epochs(spark, out) if e < epoch]
+            new = df
+            if earlier and low is not None:
+                seen = spark.read.schema("seq long, batch_id long").parquet(*earlier).filter(F.col("batch_id").between(low, high))
+                new = df.join(seen.select("seq"), "seq", "left_anti")
+            new.select("seq", "batch_id").write.mode("overwrite").parquet(f"{out}/seen/epoch={epoch}")
+            fq.typed_items(new).select("seq", "stream_id", "batch_id", "received_at", "item").write.mode("overwrite").parquet(
                 f"{out}/items/epoch={epoch}"
             )
-            fq.rejected_lines(df).write.mode("overwrite").parquet(f"{out}/rejected/epoch={epoch}")
+            fq.rejected_lines(new).write.mode("overwrite").parquet(f"{out}/rejected/epoch={epoch}")
             commit(spark, out, epoch)
         finally:
             df.unpersist()
 
-    run_to_end(deduplicated_arrivals(spark, root, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_to_end(stream_table(spark, root, "item_arrivals", max_files_per_trigger), handle, f"{out}/_checkpoint")
     return read_epochs(spark, out, "items", "seq long, stream_id long, batch_id long, received_at timestamp_ntz, item long")
 
 
@@ -71,106 +63,65 @@ def read_epochs(spark: SparkSession, out: str, name: str, schema: str) -> DataFr
     return spark.read.parquet(*[f"{out}/{name}/epoch={e}" for e in epochs])
 
 
-class FrequentItemState:
-    """``foreachBatch`` handler that folds each epoch into the running states."""
+PREFIX = "stream_id long, seq long, item long"
+
+
+class PrefixState:
+    """``foreachBatch`` handler that merges each epoch into the streams' prefixes."""
 
     def __init__(self, spark: SparkSession, out: str, streams: DataFrame):
         self.spark = spark
         self.out = out
         self.streams = streams
 
-    def _state(self, name: str, epoch: int | None, schema: str) -> DataFrame:
-        if epoch is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.out}/{name}/epoch={epoch}")
-
     def __call__(self, df: DataFrame, epoch: int) -> None:
-        spark, out, streams = self.spark, self.out, self.streams
-        prev = last_epoch_before(spark, out, epoch)
-        taken = self._state("progress", prev, "stream_id long, taken long")
-        items = fq.typed_items(df).join(streams.select("stream_id"), "stream_id").select("stream_id", "seq", "item")
-        numbered = number_rows(items, ["stream_id"], "seq", "pos_in_epoch")
-        pre = (
-            numbered.join(F.broadcast(taken), "stream_id", "left")
-            .join(streams.select("stream_id", "n_items"), "stream_id")
-            .withColumn("pos", F.coalesce("taken", F.lit(0)) + F.col("pos_in_epoch"))
-            .filter(F.col("pos") <= F.col("n_items"))
-            .select("stream_id", "seq", "pos", "item")
-            .persist()
+        before = final_prefix(self.spark, self.out, epoch)
+        limits = self.streams.select("stream_id", "n_items")
+        held = before.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_held"), F.max("seq").alias("_last"))
+        open_at = limits.join(held, "stream_id", "left").select(
+            "stream_id", F.when(F.col("_held") >= F.col("n_items"), F.col("_last")).alias("_cut")
         )
+        wanted = join_small(df, open_at, ["stream_id"]).filter(F.col("_cut").isNull() | (F.col("seq") < F.col("_cut")))
+        merged = before.unionByName(fq.typed_items(wanted).select("stream_id", "seq", "item")).dropDuplicates(["stream_id", "seq"]).persist()
         try:
-            fq.item_counts(pre).write.mode("overwrite").parquet(f"{out}/counts/epoch={epoch}")
-
-            res_prev = self._state("reservoir", prev, "stream_id long, seq long, item long")
-            pool = res_prev.unionByName(pre.select("stream_id", "seq", "item"))
-            m = streams.select("stream_id", fq.sample_size(F.col("phi")).alias("_m"))
-            kept = top_k_per_group(
-                pool.join(m, "stream_id").withColumn("_u", uniform(fq.RESERVOIR_SEED, F.col("seq"))),
-                ["stream_id"], [F.col("_u"), F.col("seq")], F.col("_m"), rank="_r",
-            ).select("stream_id", "seq", "item")
-            kept.write.mode("overwrite").parquet(f"{out}/reservoir/epoch={epoch}")
-
-            stk_prev = self._state("sticky", prev, "stream_id long, item long, est_cnt long")
-            seen = pre.groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("_c"))
-            tracked = stk_prev.join(seen, ["stream_id", "item"], "left").select(
-                "stream_id", "item", (F.col("est_cnt") + F.coalesce("_c", F.lit(0))).alias("est_cnt")
-            )
-            untracked = pre.join(stk_prev.select("stream_id", "item"), ["stream_id", "item"], "left_anti")
-            admitted = fq.sticky_table(untracked, streams)
-            tracked.unionByName(admitted).write.mode("overwrite").parquet(f"{out}/sticky/epoch={epoch}")
-
-            got = pre.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_g"))
-            taken.join(got, "stream_id", "full").select(
-                "stream_id", (F.coalesce("taken", F.lit(0)) + F.coalesce("_g", F.lit(0))).alias("taken")
-            ).write.mode("overwrite").parquet(f"{out}/progress/epoch={epoch}")
-            commit(spark, out, epoch)
+            prefix = fq.prefix(merged, self.streams).select("stream_id", "seq", "item")
+            prefix.write.mode("overwrite").parquet(f"{self.out}/prefix/epoch={epoch}")
+            commit(self.spark, self.out, epoch)
         finally:
-            pre.unpersist()
+            merged.unpersist()
+
+
+def final_prefix(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The streams' prefixes after the last committed epoch (or the last one earlier than ``before``)."""
+    epochs = [e for e in committed_epochs(spark, out) if before is None or e < before]
+    if not epochs:
+        return spark.createDataFrame([], PREFIX)
+    return spark.read.schema(PREFIX).parquet(f"{out}/prefix/epoch={epochs[-1]}")
 
 
 def run_frequent_state(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> str:
     """Runs the frequent-item stream over everything available; returns its output folder."""
     out = out or work_dir(spark, "frequent-items-stream")
     streams = batch.stream_params(spark, root)
-    run_to_end(
-        deduplicated_arrivals(spark, root, max_files_per_trigger),
-        FrequentItemState(spark, out, streams),
-        f"{out}/_checkpoint",
-    )
+    run_to_end(stream_table(spark, root, "item_arrivals", max_files_per_trigger), PrefixState(spark, out, streams), f"{out}/_checkpoint")
     return out
 
 
-def final_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The running histogram after the last epoch."""
-    return read_epochs(spark, out, "counts", "stream_id long, item long, cnt long").groupBy("stream_id", "item").agg(
-        F.sum("cnt").cast("long").alias("cnt")
-    )
-
-
-def final_state(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    """A state table as of the last committed epoch."""
-    epochs = committed_epochs(spark, out)
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{out}/{name}/epoch={epochs[-1]}")
-
-
 def streaming_item_counts(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running exact histogram of each stream's first n items."""
-    out = run_frequent_state(spark, root, out, max_files_per_trigger)
-    return final_counts(spark, out)
+    return fq.item_counts(final_prefix(spark, run_frequent_state(spark, root, out, max_files_per_trigger)))
 
 
 def streaming_reservoir(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running reservoir sample of ceil(1/phi) prefix positions per stream."""
     out = run_frequent_state(spark, root, out, max_files_per_trigger)
-    return final_state(spark, out, "reservoir", "stream_id long, seq long, item long").select("stream_id", "seq", "item")
+    return fq.reservoir(final_prefix(spark, out), batch.stream_params(spark, root)).select("stream_id", "seq", "item")
 
 
 def streaming_sticky(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running sticky-sampling table of each stream's prefix."""
     out = run_frequent_state(spark, root, out, max_files_per_trigger)
-    return final_state(spark, out, "sticky", "stream_id long, item long, est_cnt long").select("stream_id", "item", "est_cnt")
+    return fq.sticky_table(final_prefix(spark, out), batch.stream_params(spark, root)).select("stream_id", "item", "est_cnt")
 
 
 def frequent_items_stream_job(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -181,14 +132,15 @@ def frequent_items_stream_job(spark: SparkSession, root: str, out: str | None =
     """
     out = run_frequent_state(spark, root, out, max_files_per_trigger)
     streams = batch.stream_params(spark, root)
-    counts = final_counts(spark, out)
+    prefix = final_prefix(spark, out)
+    counts = fq.item_counts(prefix)
     got = counts.groupBy("stream_id").agg(F.sum("cnt").alias("total"))
     tot = streams.join(got, "stream_id", "left").withColumn("total", F.coalesce("total", F.lit(0)).cast("long"))
     lab = fq.labelled_counts(counts, tot)
     exact = lab.filter("frequent").select("stream_id", F.lit("exact").alias("method"), "item", F.lit("+").alias("label"))
-    res_items = final_state(spark, out, "reservoir", "stream_id long, seq long, item long").select("stream_id", "item").distinct()
+    res_items = fq.reservoir(prefix, streams).select("stream_id", "item").distinct()
     res = fq.label(res_items, counts, tot).select("stream_id", F.lit("reservoir").alias("method"), "item", "label")
-    stk_all = final_state(spark, out, "sticky", "stream_id long, item long, est_cnt long")
+    stk_all = fq.sticky_table(prefix, streams)
     stk = fq.label(fq.sticky_frequent(stk_all, tot).select("stream_id", "item", "est_cnt"), counts, tot).select(
         "stream_id", F.lit("sticky").alias("method"), "item", "label"
     )

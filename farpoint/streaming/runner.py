@@ -24,12 +24,6 @@ def committed_epochs(spark: SparkSession, out: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
 
 
-def last_epoch_before(spark: SparkSession, out: str, epoch: int) -> int | None:
-    """The latest committed epoch before ``epoch``, or None."""
-    done = [e for e in committed_epochs(spark, out) if e < epoch]
-    return done[-1] if done else None
-
-
 def commit(spark: SparkSession, out: str, epoch: int) -> None:
     """Marks an epoch's outputs as complete."""
     spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").parquet(f"{out}/_commits/epoch={epoch}")

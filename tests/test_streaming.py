@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from farpoint.operators import frequent as fq
 from farpoint.plans import frequent
 from farpoint.streaming import cells as streaming_cells
 from farpoint.streaming import items as streaming_items
@@ -82,3 +84,39 @@ def test_cell_counts_stream_equals_batch(spark, sf0001):
     _same(got, outliers.cell_counts(spark, sf0001))
     approx = streaming_cells.streaming_approx_outliers(spark, dest, out=f"{dest}/out2", max_files_per_trigger=1)
     _same(approx, outliers.approx_outliers(spark, sf0001))
+
+
+def _shuffled(root: str, dest: str, seed: int | None, parts) -> None:
+    """Writes some thirds of ``item_arrivals``, as stored or shuffled, so later files hold earlier arrivals too."""
+    data = pq.read_table(f"{root}/item_arrivals.parquet")
+    if seed is not None:
+        data = data.take(np.random.default_rng(seed).permutation(data.num_rows))
+    os.makedirs(f"{dest}/item_arrivals.parquet", exist_ok=True)
+    for i in parts:
+        path = f"{dest}/item_arrivals.parquet/part-{i}.parquet"
+        pq.write_table(data.slice(i * data.num_rows // 3, (i + 1) * data.num_rows // 3 - i * data.num_rows // 3), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    if not os.path.exists(f"{dest}/streams.parquet"):
+        pq.write_table(pq.read_table(f"{root}/streams.parquet"), f"{dest}/streams.parquet")
+
+
+@pytest.mark.parametrize("seed", [None, 5])
+def test_no_arrival_is_lost_in_any_order(spark, odd, seed):
+    """Three files out of ``seq`` order, with a stop after the second, give the batch results."""
+    dest = tempfile.mkdtemp(prefix="stream-order-")
+    for parts in ((0, 1), (2,)):
+        _shuffled(odd, dest, seed, parts)
+        landed = streaming_items.ingest_item_stream(spark, dest, out=f"{dest}/landed", max_files_per_trigger=1)
+        counts = streaming_items.streaming_item_counts(spark, dest, out=f"{dest}/state", max_files_per_trigger=1)
+    once = pq.read_table(f"{odd}/item_arrivals.parquet").to_pandas().drop_duplicates("seq")
+    batch = fq.typed_items(fq.arrivals_once(spark.read.parquet(f"{odd}/item_arrivals.parquet")))
+    assert landed.count() == landed.select("seq").distinct().count() == batch.count() <= len(once)
+    _same(counts, frequent.item_counts(spark, odd))
+    _same(streaming_items.streaming_reservoir(spark, dest, out=f"{dest}/state"), frequent.reservoir_sample(spark, odd))
+    _same(streaming_items.streaming_sticky(spark, dest, out=f"{dest}/state"), frequent.sticky_sample(spark, odd))
+
+
+def test_landed_ids_are_bigint(spark, sf0001):
+    from farpoint.plans import quality
+
+    assert dict(quality.ingest_point_files(spark, sf0001).dtypes)["dataset_id"] == "bigint"
