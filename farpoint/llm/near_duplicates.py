@@ -5,7 +5,8 @@ its maximum, which halves the hash evaluations. Documents that agree on a band o
 are candidates. Copies with equal sets are merged first, and within a band every set is
 compared with one pivot, so a group of thousands costs thousands of comparisons, not
 millions. Sets that this leaves apart meet other pivots, and those still apart are compared
-with each other only if they share one of their rarest shingles, as similar sets must.
+with each other only if they share one of their rarest shingles, as similar sets must, and
+if their parity sketches (Mitzenmacher, Pagh and Pham, 2014) don't prove that they differ too much.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ BAND_VALUES, BANDS = 6, 24
 #: How often sets that are still apart from others in their band meet another pivot.
 TURNS = 2
 
+#: Bits of a set's parity sketch. It tells sets of up to about as many shingles apart; longer ones meet in full.
+PARITY_BITS = 1024
+
 _FUNCTIONS = BAND_VALUES * BANDS // 2
 _RANDOM = np.random.Generator(np.random.PCG64(6))
 _FLIP = _RANDOM.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32)
@@ -60,13 +64,22 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix64((values * _WEIGHTS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``PARITY_BITS`` classes of shingles holds an odd number of the set's, as 64-bit integers.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    classes = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(classes, minlength=PARITY_BITS) & 1).astype(bool)).view(np.int64)
+
+
 def _node(shingles: np.ndarray) -> int:
     """Names a set: equal sets, and only they, have the same signed 64-bit name. The empty set has no name."""
     return int(mix64(np.array([mix64(shingles).sum(dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def _sets(docs: DataFrame, size: int, signed: bool) -> DataFrame:
-    """Per row: ``doc_id``, ``node``, ``n`` (set size) and its signature (``bands``), or the set itself (``shingles``)."""
+    """Per row: ``doc_id``, ``node``, ``n`` (set size) and its signature (``bands``), or the set itself (``shingles``) and its ``parity``."""
     ship_package(docs.sparkSession)
     column = "bands" if signed else "shingles"
 
@@ -76,13 +89,18 @@ def _sets(docs: DataFrame, size: int, signed: bool) -> DataFrame:
             found = [shingle_set(words[a:b], size) for a, b in zip(first[:-1], first[1:], strict=True)]
             lists = [(signature(s) if signed else s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in found]
             ends = np.cumsum([0, *map(len, lists)])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([_node(s) if len(s) else None for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists), pa.int64()))],
-                names=["doc_id", "node", "n", column],
-            )
+            columns = {
+                "doc_id": part.column("doc_id"),
+                "node": pa.array([_node(s) if len(s) else None for s in found], pa.int64()),
+                "n": pa.array([len(s) for s in found], pa.int64()),
+                column: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists), pa.int64())),
+            }
+            if not signed:
+                columns["parity"] = pa.array([parity(s) for s in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).mapInArrow(make, f"doc_id long, node long, n long, {column} array<long>")
+    fields = f"doc_id long, node long, n long, {column} array<long>" + ("" if signed else ", parity array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).mapInArrow(make, fields)
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:
@@ -126,16 +144,19 @@ def sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
 
     A set that is so like another lacks less than a fixed part of it. So of each set's
     shingles, taken from the rarest on, the first such part and one more must hold a common one.
-    And two sets can't have more in common than either has of shingles found elsewhere (``held``).
+    And two sets can't have more in common than either has of shingles found elsewhere (``held``),
+    nor differ in fewer shingles than their ``parity`` does in bits.
     """
-    each = sets.select("node", "n", "label", F.explode("shingles").alias("shingle"))
+    each = sets.select("node", "n", "label", "parity", F.explode("shingles").alias("shingle"))
     found = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("label").alias("low"), F.max("label").alias("high"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
     held = F.sum((F.col("times") > 1).cast("long")).over(Window.partitionBy("node"))
     first = each.join(found, "shingle").withColumn("held", held).withColumn("rank", rank).filter(f"rank <= n - ceil({int(percent)} * n / 100) + 1 and low != high")
-    first = first.select("node", "n", "label", "held", "shingle")
-    other = first.select(F.col("node").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"), F.col("held").alias("other_held"), "shingle")
+    first = first.select("node", "n", "label", "held", "parity", "shingle")
+    other = first.select(F.col("node").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"), F.col("held").alias("other_held"), F.col("parity").alias("other_parity"), "shingle")
     possible = f"100 * least(held, other_held) >= {int(percent)} * (n + m - least(held, other_held))"
+    differ = " + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(PARITY_BITS // 64))
+    possible += f" and {100 + int(percent)} * ({differ}) <= {100 - int(percent)} * (n + m)"
     return first.join(other, "shingle").filter(f"node > other and label != other_label and {possible}").select("node", "n", "other", "m")
 
 
@@ -162,7 +183,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = saved(pairs.select("a", "b").distinct(), f"{folder}/pairs")
     wanted = members.select("doc_id").distinct()
     shingles = _sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), shingle_words, signed=False)
-    shingles = saved(shingles.filter("node is not null").select("node", "shingles").dropDuplicates(["node"]), f"{folder}/sets")
+    shingles = saved(shingles.filter("node is not null").select("node", "shingles", "parity").dropDuplicates(["node"]), f"{folder}/sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         x = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x"))

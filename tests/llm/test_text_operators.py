@@ -116,6 +116,15 @@ def test_near_duplicates_equal_brute_force(spark, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_parity_never_exceeds_the_difference():
+    rng = np.random.default_rng(1)
+    for size, edits in [(0, 0), (1, 1), (150, 0), (150, 40), (3000, 900)]:
+        shingles = rng.integers(0, 1 << 63, size + edits, dtype=np.uint64)
+        a, b = np.unique(shingles[:size]), np.unique(shingles[edits:])
+        differ = int(np.bitwise_count(near_duplicates.parity(a) ^ near_duplicates.parity(b)).sum())
+        assert differ <= len(np.setxor1d(a, b)) and (size != 150 or differ >= 1.5 * edits)
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = near_duplicates.near_duplicates(docs, 2, 80).collect()
     assert len(rows) == len(ROWS)
