@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 #: Offsets of the 7x7 block of cells around a cell, the cell itself included.
 BLOCK7 = [(di, dj) for di in range(-3, 4) for dj in range(-3, 4)]
 
+#: This many cells from 0 and beyond, different doubles are at least 4 cell sides apart, which is more than ``d``.
+FAR_CELLS = 2.0**55
+
 
 def dist(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Euclidean distance in double."""
@@ -28,8 +31,14 @@ def cell_side(d: Column) -> Column:
 
 
 def cell_index(v: Column, d: Column) -> Column:
-    """Cell index of coordinate ``v``: ``floor(v / side)``, rounding toward minus infinity."""
-    return F.floor(v / cell_side(d)).cast("long")
+    """Cell index of coordinate ``v``: ``floor(v / side)``, rounding toward minus infinity.
+
+    Coordinates so far out that only equal ones are within ``d`` get a hashed index beyond
+    all others, as their quotient may not fit an integer.
+    """
+    at = v / cell_side(d)
+    far = F.lit(1 << 60) + F.pmod(F.xxhash64(v), F.lit(1 << 57)) * 8
+    return F.when(F.abs(at) < FAR_CELLS, F.floor(at).cast("long")).otherwise(far)
 
 
 def usable_xy(x: Column, y: Column) -> Column:

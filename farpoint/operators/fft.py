@@ -138,14 +138,17 @@ def _distributed(points: DataFrame, keys: list[str], ks: dict[tuple, int], schem
         pts.unpersist()
 
 
-def farthest_first(points: DataFrame, keys: list[str], k: DataFrame, local_rows: int = LOCAL_GROUP_ROWS) -> DataFrame:
+def farthest_first(points: DataFrame, keys: list[str], k: DataFrame, local_rows: int = LOCAL_GROUP_ROWS, bounded: bool = False) -> DataFrame:
     """FFT within each group of ``points`` (``keys..., point_id, x, y``).
 
     ``k`` gives the number of centres per group: columns ``keys..., k``. Groups
-    missing from ``k`` are skipped.
+    missing from ``k`` are skipped. ``bounded`` says that no group can have more than
+    ``local_rows`` points, so they need not be counted first.
     """
     schema = _output_schema(points, keys)
     sized = points.join(k.select(*keys, F.col("k").alias("_k")), keys)
+    if bounded:
+        return _local(sized, keys, schema)
     groups = sized.groupBy(*keys, "_k").agg(F.count(F.lit(1)).alias("_n")).collect()
     small = [tuple(g[c] for c in keys) for g in groups if g["_n"] <= local_rows]
     large = {tuple(g[c] for c in keys): int(g["_k"]) for g in groups if g["_n"] > local_rows}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import dist
-from farpoint.operators.fft import farthest_first
+from farpoint.operators.fft import LOCAL_GROUP_ROWS, farthest_first
 from farpoint.operators.joins import join_small
 
 
@@ -31,10 +31,15 @@ def coreset(points: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def two_round_centers(points: DataFrame, params: DataFrame) -> DataFrame:
-    """Round two: FFT with ``centers_k`` over the coreset of each data set."""
+    """Round two: FFT with ``centers_k`` over the coreset of each data set.
+
+    A coreset has at most ``centers_k * partitions_l`` points. Where the parameters show that
+    it fits one task, it isn't counted, which would run round one twice.
+    """
     core = coreset(points, params).select("dataset_id", "point_id", "x", "y")
     ks = params.select("dataset_id", F.col("centers_k").alias("k"))
-    return farthest_first(core, ["dataset_id"], ks)
+    most = params.agg(F.max(F.col("centers_k").cast("double") * F.col("partitions_l"))).first()[0] or 0
+    return farthest_first(core, ["dataset_id"], ks, bounded=most <= LOCAL_GROUP_ROWS)
 
 
 def sequential_centers(points: DataFrame, params: DataFrame) -> DataFrame:

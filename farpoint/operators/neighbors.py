@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import BLOCK7, box, box_max_dist, box_min_dist, cell_side, dist, offsets, point_box
+from farpoint.functions.geometry import BLOCK7, box, box_max_dist, box_min_dist, cell_index, dist, offsets, point_box
 from farpoint.operators.joins import join_small
 
 #: Forward half of the 7x7 block (the cell itself included), so each unordered cell pair meets once.
@@ -199,8 +199,8 @@ def _refine(straddle: DataFrame, target: DataFrame, target_boxes: DataFrame, d:
     fine = (
         target.join(big_cells, ["dataset_id", "i", "j"], "left_semi")
         .join(d, "dataset_id")
-        .withColumn("si", F.floor(F.col("x") / (cell_side(F.col("_d")) / SUB_PER_SIDE)).cast("long"))
-        .withColumn("sj", F.floor(F.col("y") / (cell_side(F.col("_d")) / SUB_PER_SIDE)).cast("long"))
+        .withColumn("si", cell_index(F.col("x"), F.col("_d") / SUB_PER_SIDE))
+        .withColumn("sj", cell_index(F.col("y"), F.col("_d") / SUB_PER_SIDE))
         .drop("_d")
     )
     sub_boxes = fine.groupBy("dataset_id", "i", "j", "si", "sj").agg(
@@ -250,11 +250,14 @@ def neighbor_counts_in(
 
     With ``prune_at``, points proven to have at least that many neighbours are
     left out (see ``within_counts``). ``stats`` is ``cell_boxes(cells, None)``
-    when the caller has it already.
+    when the caller has it already. Only points of cells in reach of a probe cell
+    are grouped and joined.
     """
-    coords = distinct_coords(cells)
     # One row per probe cell; persisted because three branches filter by it.
     keys = probe_cells.select("dataset_id", "i", "j").persist()
+    around = keys.select("dataset_id", "i", "j", F.explode(offsets(BLOCK7)).alias("o"))
+    reach = around.select("dataset_id", (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j")).distinct()
+    coords = distinct_coords(cells.join(reach, ["dataset_id", "i", "j"], "left_semi"))
     probe = coords.join(keys, ["dataset_id", "i", "j"], "left_semi")
     stats = stats if stats is not None else cell_boxes(cells, weight=None).persist()
     counts = within_counts(

@@ -102,13 +102,14 @@ def kcenter_coreset_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def kcenter_radius_outliers(pts: DataFrame, params: DataFrame) -> DataFrame:
+def kcenter_radius_outliers(pts: DataFrame, params: DataFrame, centers: DataFrame | None = None) -> DataFrame:
     """Per data set: two-round radius, then sure and uncertain points with D = radius.
 
     Returns ``dataset_id, points, centers, radius, sure, uncertain``; sure and
-    uncertain are null when the radius is 0 (all points on centres).
+    uncertain are null when the radius is 0 (all points on centres). ``centers`` are the
+    two-round centres, when the caller has them already.
     """
-    centers = small_table(kcenter.two_round_centers(pts, params).persist())
+    centers = small_table(centers if centers is not None else kcenter.two_round_centers(pts, params).persist())
     assigned = kcenter.nearest_center(pts, centers)
     summary = (
         assigned.groupBy("dataset_id")

@@ -29,9 +29,12 @@ def stream_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_items(spark: SparkSession, root: str, streams: DataFrame) -> DataFrame:
-    """Typed items of usable streams, one per arrival: ``stream_id, seq, item``."""
-    arrivals = fq.arrivals_once(read_table(spark, root, "item_arrivals").select("seq", "stream_id", "line"))
-    return fq.typed_items(arrivals).join(streams.select("stream_id"), "stream_id").select("stream_id", "seq", "item")
+    """Typed items of usable streams, one per arrival: ``stream_id, seq, item``.
+
+    Lines are parsed before redeliveries are dropped, so only integers are shuffled.
+    """
+    arrivals = read_table(spark, root, "item_arrivals").select("seq", "stream_id", "line").join(streams.select("stream_id"), "stream_id")
+    return fq.typed_items(arrivals).select("stream_id", "seq", "item").distinct()
 
 
 def _prefix(spark: SparkSession, root: str):

@@ -86,7 +86,7 @@ def kcenter_outlier_job(spark: SparkSession, root: str, out: str | None = None)
     pts = usable_points(spark, root).join(params.select("dataset_id"), "dataset_id")
     centers = kcenter.two_round_centers(pts, params)
     centers.select("dataset_id", "rank", "point_id", "x", "y").write.mode("overwrite").parquet(f"{out}/centers")
-    summary = kcenter_radius_outliers(pts, params)
+    summary = kcenter_radius_outliers(pts, params, spark.read.parquet(f"{out}/centers"))
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 

@@ -34,6 +34,11 @@ def test_parameter_filters_are_pushed_to_the_scan(spark, sf0001):
     assert sets and all("GreaterThan(dist_d,0.0)" in line for line in sets)
 
 
+def test_redeliveries_are_dropped_by_hashing(spark, sf0001):
+    plan = _plan(frequent.stream_items(spark, sf0001, frequent.stream_params(spark, sf0001)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_nearest_center_does_not_shuffle_points(spark, sf0001):
     plan = _plan(clustering.nearest_center(spark, sf0001))
     assert "BroadcastHashJoin" in plan

@@ -47,6 +47,18 @@ def test_neighbor_counts_with_boundary_pairs_and_copies(tiny):
     assert got == NEIGHBORS
 
 
+def test_far_coordinates_are_neighbours_of_their_copies_only(spark):
+    rows = [(0, 1e300, 0.0), (1, 1e300, 0.0), (2, 2e300, 0.0), (3, 0.0, 0.0), (4, 0.5, 0.0), (5, -1e300, 1.7e308)]
+    pts = spark.createDataFrame([(pid, 7, x, y) for pid, x, y in rows], "point_id long, dataset_id long, x double, y double")
+    params = small_table(spark.createDataFrame([(7, 1.0, 1)], "dataset_id long, dist_d double, min_neighbors int"))
+    cells = grid.assign_cells(pts, params)
+    got = {r.point_id: r.neighbors for r in neighbors.neighbor_counts(cells, params).collect()}
+    assert got == {0: 1, 1: 1, 2: 0, 3: 1, 4: 1, 5: 0}
+    classes = grid.classify_cells(grid.cell_neighborhoods(grid.cell_counts(cells)), params)
+    approx = grid.approx_outlier_counts(classes).collect()[0]
+    assert (approx.sure, approx.uncertain) == (2, 0)
+
+
 def test_pairs_within_each_once(tiny):
     pts, params = tiny
     cells = grid.assign_cells(pts, params)
