@@ -133,6 +133,23 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("label"))).distinct()
 
 
+def merged(labels: DataFrame | None, links: DataFrame, folder: str) -> DataFrame:
+    """``labels`` (``node``, ``label``) after ``links`` (``a``, ``b``) have joined some of its groups, and nodes new to it.
+
+    Only whole groups are linked here, so the work follows the new links, not the nodes grouped before.
+    """
+    if labels is None:
+        return connected(links, folder)
+    if links.isEmpty():
+        return labels
+    a, b = (labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in "ab")
+    between = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
+    found = connected(between, folder)
+    moved = labels.join(found.select(F.col("node").alias("label"), F.col("label").alias("to")), "label", "left")
+    new = found.join(labels, "node", "left_anti")
+    return saved(moved.select("node", F.coalesce("to", "label").alias("label")).unionByName(new), f"{folder}/labels")
+
+
 def _similar(percent: int) -> Column:
     """Whether ``x`` and ``y`` are sets with 100 * intersection >= percent * union."""
     both = F.size(F.array_intersect("x", "y"))
@@ -190,8 +207,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         y = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(x, "a").join(y, "b").filter(_similar(percent)).select("a", "b")
 
-    links, tried = saved(confirmed(pairs), f"{folder}/links-0"), pairs
-    labels = connected(links, f"{folder}/groups-0")
+    tried = pairs
+    labels = merged(None, confirmed(pairs), f"{folder}/groups-0")
     for turn in range(1, TURNS + 2):
         # Only bands whose sets are in several groups can still hold a link that joins groups.
         grouped = members.join(labels, "node", "left").select("band", "node", "n", F.coalesce("label", "node").alias("label"))
@@ -204,8 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             across = sharing_rare(grouped.select("node", "n", "label").distinct().join(shingles, "node"), percent).filter(lengths)
         across = across.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
         across = saved(across.join(tried, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
-        links = links.unionByName(saved(confirmed(across), f"{folder}/links-{turn}"))
-        labels = connected(links, f"{folder}/groups-{turn}")
+        labels = merged(labels, saved(confirmed(across), f"{folder}/links-{turn}"), f"{folder}/groups-{turn}")
         tried = tried.unionByName(across)
 
     grouped = named.select("node", "doc_id").join(labels, "node")
