@@ -8,7 +8,7 @@ be repeated without those before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.llm.language import UNKNOWN, fit_language_model, identify_languages
@@ -28,6 +28,11 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns) if "n_chars" in columns else docs.select(*columns)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Names a row by all it holds. Only rows that are equal as a whole, and so can stand for each other, share a name."""
+    return F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with; the rest go."""
     model = fit_language_model(docs, F.lit(True))
@@ -42,15 +47,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates.
+
+    Repeated rows are a group too. Documents without an id are grouped like others, but one with an id goes first.
+    """
+    keyed = docs.withColumn("__row", _row_key(docs))
+    groups = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    ids = keyed.select("__row", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = groups.distinct().join(ids, "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return keyed.dropDuplicates(["__row"]).join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in training order."""
-    mix = mix_sources(docs, [3, 1, 2]).select("doc_id", F.explode("positions").alias("__position"))
-    return docs.join(mix, "doc_id").orderBy("__position", "doc_id").select(*docs.columns)
+    """Documents as often as the mix takes them, in training order. Repeated rows are taken each for itself."""
+    keyed = docs.withColumn("__row", _row_key(docs))
+    mix = mix_sources(keyed.select(F.col("__row").alias("doc_id"), "source", "text"), [3, 1, 2])
+    taken = mix.select(F.col("doc_id").alias("__row"), F.explode("positions").alias("__position"))
+    return keyed.dropDuplicates(["__row"]).join(taken, "__row").orderBy("__position", "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
