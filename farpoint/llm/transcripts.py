@@ -23,8 +23,8 @@ from farpoint.session import ship_package
 
 ROLES = ("system", "user", "assistant")
 
-#: A speaker mark: a short name, in brackets or not, and a colon or angle bracket.
-_MARK = re.compile(r"\s*[\[(<*#]*\s*([^\W\d_]{1,16})\s*[\])>*]*\s*[:>]\s*")
+#: A speaker mark: a short name, in brackets or not, and a colon or angle bracket. Links have none.
+_MARK = re.compile(r"\s*[\[(<*#]*\s*([^\W\d_]{1,16})\s*[\])>*]*\s*(?:>|:(?!//))\s*")
 
 #: Marks known to a model at most; rarer ones count as unknown.
 MARKS = 1000
@@ -32,25 +32,29 @@ MARKS = 1000
 _FEATURES = ("mark", "gap", "question", "length")
 
 
-def transcript_lines(text: str) -> list[tuple[str, tuple[str, str, str, str]]]:
-    """The non-blank lines of a transcript, each without its mark, and what the model sees of it."""
+def transcript_lines(text: str) -> list[tuple[str, str, tuple[str, str, str, str]]]:
+    """The non-blank lines of a transcript, each as it is and without what may be its mark, and what the model sees of it."""
     found, gap = [], True
     for line in text.split("\n"):
         if line.strip():
             mark = _MARK.match(line)
             rest = line[mark.end() :] if mark else line
-            found.append((rest, (mark[1].lower() if mark else "", str(gap), str(rest.rstrip().endswith("?")), str(min(len(rest).bit_length(), 12)))))
+            found.append((line, rest, (mark[1].lower() if mark else "", str(gap), str(rest.rstrip().endswith("?")), str(min(len(rest).bit_length(), 12)))))
         gap = not line.strip()
     return found
 
 
 @dataclass
 class TurnModel:
-    """Log probabilities: ``first`` and ``moves`` of the states (role, turn begins or goes on), and what each shows."""
+    """Log probabilities: ``first`` and ``moves`` of the states (role, turn begins or goes on), and what each shows.
+
+    ``speakers`` are the marks that name a speaker; other words before a colon, as in links, lists and code, are text.
+    """
 
     first: np.ndarray
     moves: np.ndarray
     shows: list[dict[str, np.ndarray]]
+    speakers: frozenset[str]
 
     def roles(self, seen: list[tuple[str, str, str, str]]) -> list[tuple[str, bool]]:
         """Each line's role, and whether it begins a turn, along the likeliest path."""
@@ -87,7 +91,7 @@ def fit_turn_model(labelled: DataFrame) -> TurnModel:
                     continue
                 found["first", "", path[0]] += 1
                 found.update(("moves", str(a), b) for a, b in zip(path, path[1:], strict=False))
-                found.update((name, x, s) for s, (_, seen) in zip(path, lines, strict=True) for name, x in zip(_FEATURES, seen, strict=True))
+                found.update((name, x, s) for s, (_, _, seen) in zip(path, lines, strict=True) for name, x in zip(_FEATURES, seen, strict=True))
         keys = list(found)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()), pa.array([k[2] for k in keys], pa.int32()), pa.array([found[k] for k in keys], pa.int64())],
@@ -105,11 +109,13 @@ def fit_turn_model(labelled: DataFrame) -> TurnModel:
             moves[int(r["value"]), r["state"]] += r["n"]
         else:
             shows[_FEATURES.index(r["what"])].setdefault(r["value"], np.full(size, 0.1))[r["state"]] += r["n"]
+    # A speaker's mark mostly begins turns of one role; a word that is part of the text is also found elsewhere.
+    speakers = frozenset(mark for mark, n in shows[0].items() if mark not in ("", "?") and 2 * n[::2].max() > n.sum())
     for table in shows:
         total = sum(table.values())
         for k in table:
             table[k] = np.log(table[k] / total)
-    return TurnModel(np.log(first / first.sum()), np.log(moves / moves.sum(axis=1, keepdims=True)), shows)
+    return TurnModel(np.log(first / first.sum()), np.log(moves / moves.sum(axis=1, keepdims=True)), shows, speakers)
 
 
 def rendered(turns: list[dict[str, str]]) -> str:
@@ -120,8 +126,8 @@ def rendered(turns: list[dict[str, str]]) -> str:
 def parse_transcripts(docs: DataFrame, model: TurnModel) -> DataFrame:
     """``conv_id``, ``turns`` (``role``, ``text``) and ``rendered`` for each transcript of ``docs`` (``conv_id``, ``text``).
 
-    A null, empty or blank transcript has no turns and renders as an empty text. Speaker
-    marks and blank lines are dropped. Repeated rows are parsed each for itself; other
+    A null, empty or blank transcript has no turns and renders as an empty text. Blank lines
+    are dropped, and so are marks of known speakers where a turn begins. Repeated rows are parsed each for itself; other
     columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -133,7 +139,9 @@ def parse_transcripts(docs: DataFrame, model: TurnModel) -> DataFrame:
             all_turns = []
             for text in batch.column("text").to_pylist():
                 lines, turns = transcript_lines(text or ""), []
-                for (line, _), (role, begins) in zip(lines, given.value.roles([seen for _, seen in lines]), strict=True):
+                for (line, rest, seen), (role, begins) in zip(lines, given.value.roles([seen for _, _, seen in lines]), strict=True):
+                    if begins and seen[0] in given.value.speakers:
+                        line = rest
                     if begins or not turns or turns[-1]["role"] != role:
                         turns.append({"role": role, "text": line})
                     else:

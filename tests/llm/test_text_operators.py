@@ -212,3 +212,14 @@ def test_transcripts_find_unmarked_speakers(spark):
     assert [t["role"] for t in found[0]["turns"]] == ["user", "assistant", "user", "assistant"]
     assert found[0]["turns"][1]["text"] == "fine thanks\nand you" and found[-1]["turns"] == [] and found[-1]["rendered"] == ""
 
+
+def test_transcripts_keep_text_that_looks_like_a_mark(spark):
+    told = ["https://example.org/a", "Note: read this", "if x:", "else:", "  indented: line", "> quoted"]
+    text = "User: see\n" + "\n".join(told) + "\nBot: https://example.org/b\nelse:\nUser: Note: thanks"  # made-up chat turns
+    states = ["user", *["+user"] * len(told), "assistant", "+assistant", "user"]
+    labelled = spark.createDataFrame([(i, text, states) for i in range(30)], "conv_id long, text string, states array<string>")
+    model = transcripts.fit_turn_model(labelled)
+    new = spark.createDataFrame([(1, text), (2, "https://example.org/c\nUser: hi"), (3, "Warning: hot\nBot: yes")], "conv_id long, text string")
+    found = {r["conv_id"]: r for r in transcripts.parse_transcripts(new, model).collect()}
+    assert [t["text"] for t in found[1]["turns"]] == ["\n".join(["see", *told]), "https://example.org/b\nelse:", "Note: thanks"]
+    assert "https://example.org/c" in found[2]["rendered"] and "Warning: hot" in found[3]["rendered"]
