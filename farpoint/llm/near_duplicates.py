@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from farpoint.llm.text import mix64, read_documents, slices, text_bytes, word_hashes
 from farpoint.session import ship_package, work_dir
 
-#: Values per band and bands: a pair at similarity 0.8 shares a band with probability 0.999.
-BAND_VALUES, BANDS = 6, 24
+#: Values per band and bands: of pairs at similarity 0.8, one in two million shares no band and is not compared; of more similar ones, fewer.
+BAND_VALUES, BANDS = 6, 48
 
 #: How often sets that are still apart from others in their band meet another pivot.
 TURNS = 2

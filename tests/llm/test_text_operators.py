@@ -125,6 +125,13 @@ def test_parity_never_exceeds_the_difference():
         assert differ <= len(np.setxor1d(a, b)) and (size != 150 or differ >= 1.5 * edits)
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    rng = np.random.default_rng(5)
+    for _ in range(10_000):  # 8 shingles in common of 10
+        shingles = rng.integers(0, 1 << 63, 10, dtype=np.uint64)
+        assert (near_duplicates.signature(shingles[:9]) == near_duplicates.signature(shingles[1:])).any()
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = near_duplicates.near_duplicates(docs, 2, 80).collect()
     assert len(rows) == len(ROWS)
