@@ -212,6 +212,14 @@ def test_scores_are_a_distribution_over_words(docs, nothing):
     assert scoring.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_words_seen_once_are_known(spark):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(["a", "b"], 14)) for _ in range(400)]  # made up, so that letters don't tell them apart
+    rows = [(i, w) for i, w in enumerate(words)] + [(1000 + i, w) for i, w in enumerate(words[:50])]
+    found = {r["doc_id"]: r["score"] for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id").between(0, 199)).collect()}
+    assert np.mean([found[1000 + i] for i in range(50)]) > np.mean([found[i] for i in range(200, 400)]) + 1
+
+
 def test_transcripts_find_unmarked_speakers(spark):
     chats = [(i, "User: hello there?\n\nfine thanks\nand you\nUser: good?\nBot: yes", ["user", "assistant", "+assistant", "user", "assistant"]) for i in range(30)]  # made-up chat turns
     labelled = spark.createDataFrame([*chats, (99, None, None)], "conv_id long, text string, states array<string>")
