@@ -220,6 +220,14 @@ def test_words_seen_once_are_known(spark):
     assert np.mean([found[1000 + i] for i in range(50)]) > np.mean([found[i] for i in range(200, 400)]) + 1
 
 
+def test_scores_depend_on_word_order(spark):
+    rng = np.random.default_rng(7)
+    shuffled = " ".join(rng.permutation(FOX.split()))
+    rows = [(i, FOX) for i in range(20)] + [(100, FOX), (101, shuffled)]
+    found = {r["doc_id"]: r for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[100]["score"] > found[101]["score"] + 5 and math.isclose(found[100]["base_score"], found[101]["base_score"])
+
+
 def test_transcripts_find_unmarked_speakers(spark):
     chats = [(i, "User: hello there?\n\nfine thanks\nand you\nUser: good?\nBot: yes", ["user", "assistant", "+assistant", "user", "assistant"]) for i in range(30)]  # made-up chat turns
     labelled = spark.createDataFrame([*chats, (99, None, None)], "conv_id long, text string, states array<string>")
