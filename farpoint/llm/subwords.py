@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farpoint.llm.text import read_documents, slices, text_bytes
-from farpoint.session import ship_package
+from farpoint.session import ship_package, work_dir
 
 #: White space as tokenizers see it, for a character class.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -36,8 +36,10 @@ WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 TABLE_WORDS = 1 << 19
 #: Longer words, in characters, stay out of the table, which bounds its bytes.
 LONGEST_WORD = 48
-#: Other words that a task counts, or keeps encoded, before it starts anew.
-HELD_WORDS = 1 << 20
+#: Words that a task counts before it hands them on.
+COUNTED_WORDS = 1 << 20
+#: Rare words that a task keeps encoded before it starts anew.
+RARE_WORDS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -72,7 +74,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for _, texts in slices(batches, "text"):
             for text in texts:
                 found.update(WORDS.findall(text.decode("utf-8", "replace")))
-            if len(found) > HELD_WORDS:
+            if len(found) > COUNTED_WORDS:
                 yield rows()
         yield rows()
 
@@ -85,7 +87,9 @@ def word_table(docs: DataFrame, tokenizer: Broadcast, size: int = TABLE_WORDS) -
 
     The count that a word needs comes from a small histogram, so words are not sorted.
     """
-    counts = count_words(docs).withColumn("level", F.floor(F.log2("n") * 16).cast("int")).persist()
+    path = f"{work_dir(docs.sparkSession, 'words')}/counts"
+    count_words(docs).select("word", F.floor(F.log2("n") * 16).cast("int").alias("level")).write.parquet(path)
+    counts = docs.sparkSession.read.schema("word string, level int").parquet(path)
     room, least = size, 1 << 30
     for level, words in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
         room -= words
@@ -120,7 +124,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_
         for part, texts in slices(batches, "text"):
             split = [WORDS.findall(text.decode("utf-8", "replace")) for text in texts]
             new = list(set(chain.from_iterable(split)).difference(known).difference(rare))
-            if len(rare) > HELD_WORDS:
+            if len(rare) > RARE_WORDS:
                 rare, new = {}, list(set(chain.from_iterable(split)).difference(known))
             rare.update(zip(new, _encode(tokenizer.value, new), strict=True))
             ids = [b"".join([known.get(w) or rare[w] for w in text]) for text in split]
