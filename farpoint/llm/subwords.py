@@ -33,11 +33,13 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Words in the table that every task gets, at most.
-TABLE_WORDS = 1 << 19
+TABLE_WORDS = 1 << 18
 #: Longer words, in characters, stay out of the table, which bounds its bytes.
 LONGEST_WORD = 48
+#: Ids that a task decodes at once, but for a longer document.
+DECODED_IDS = 1 << 19
 #: Words that a task counts before it hands them on.
-COUNTED_WORDS = 1 << 20
+COUNTED_WORDS = 1 << 19
 #: Rare words that a task keeps encoded before it starts anew.
 RARE_WORDS = 1 << 18
 
@@ -164,12 +166,18 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = pa.array(pieces.value, pa.large_binary())
+        by_id = pa.array(pieces.value, pa.binary())
         for batch in batches:
-            ids = pc.fill_null(batch.column("ids"), pa.scalar([], batch.column("ids").type))
-            joined = pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), by_id.take(ids.values)), pa.scalar(b"", pa.large_binary()))
-            texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
+            ends, start = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy()), 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_IDS, side="right")))
+                part = batch.slice(start, stop - start)
+                pieces_of = by_id.take(part.column("ids").flatten()).to_pylist()
+                bounds = [0, *(ends[start:stop] - before).tolist()]
+                texts = [b"".join(pieces_of[a:b]).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+                start = stop
 
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField("text", StringType())]))
 
