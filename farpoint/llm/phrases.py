@@ -235,7 +235,7 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, one_in:
     )
 
 
-def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int = 2000, covered: int = 50) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int = 2000, covered: int = 50, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """The ``top`` phrases of two or more words per language that hold together best.
 
     Of a phrase found ``a`` times, cut in two parts found ``l`` and ``r`` times, the score is
@@ -246,7 +246,7 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int =
     """
     spark = docs.sparkSession
     table = f"{work_dir(spark, 'phrase-counts')}/counts"
-    frequent_phrases(docs, least, longest).write.parquet(table)
+    frequent_phrases(docs, least, longest, one_in).write.parquet(table)
     counts = spark.read.schema("lang string, phrase string, words int, count long").parquet(table)
     candidates = counts.filter(F.col("words") >= 2).withColumnRenamed("count", "a")
 
