@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "farpoint") -> SparkSession:
@@ -46,6 +46,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to a new folder and reads it back, so later work neither repeats nor recovers what led to it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size salts and buckets."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
