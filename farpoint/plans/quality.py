@@ -109,17 +109,17 @@ def parsed_point_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_points(parsed: DataFrame) -> DataFrame:
+def accepted_points(parsed: DataFrame, *extra: str) -> DataFrame:
     """Accepted lines as points: ``point_id`` is the line id."""
     return parsed.filter(F.col("reason").isNull()).select(
-        F.col("line_id").alias("point_id"), "dataset_id", "file_name", "line_no", "x", "y"
+        F.col("line_id").alias("point_id"), "dataset_id", "file_name", "line_no", "x", "y", *extra
     )
 
 
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
+def quarantined_lines(parsed: DataFrame, *extra: str) -> DataFrame:
     """Rejected lines with the line exactly as stored and the reason."""
     return parsed.filter(F.col("reason").isNotNull()).select(
-        "line_id", "dataset_id", "file_name", "line_no", "line", "reason"
+        "line_id", "dataset_id", "file_name", "line_no", "line", "reason", *extra
     )
 
 
@@ -131,25 +131,24 @@ def rejected_point_lines(spark: SparkSession, root: str) -> DataFrame:
 def ingest_point_lines(lines: DataFrame, out: str) -> tuple[str, str]:
     """Writes accepted points and quarantined lines under ``out``; returns both paths.
 
-    Both tables are partitioned by ``dataset_id`` and written with dynamic
-    partition overwrite, so re-running on the same files replaces those data
-    sets' partitions instead of adding duplicate points, and a bad line never
-    fails the job.
+    Both tables are partitioned by data set and file (by a hash of its name) and written
+    with dynamic partition overwrite, so running again on the same files replaces their
+    points, and other files' points stay. A bad line never fails the job.
     """
-    parsed = parsed_point_lines(lines)
+    parsed = parsed_point_lines(lines).withColumn("file", F.hex(F.xxhash64("file_name")))
     points_path, rejects_path = f"{out}/points", f"{out}/rejected_lines"
     spark = lines.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        accepted_points(parsed).write.mode("overwrite").partitionBy("dataset_id").parquet(points_path)
-        quarantined_lines(parsed).write.mode("overwrite").partitionBy("dataset_id").parquet(rejects_path)
+        accepted_points(parsed, "file").write.mode("overwrite").partitionBy("dataset_id", "file").parquet(points_path)
+        quarantined_lines(parsed, "file").write.mode("overwrite").partitionBy("dataset_id", "file").parquet(rejects_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return points_path, rejects_path
 
 
-LANDED_POINTS = "point_id long, file_name string, line_no long, x double, y double, dataset_id long"
+LANDED_POINTS = "point_id long, file_name string, line_no long, x double, y double, dataset_id long, file string"
 
 
 def ingest_point_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

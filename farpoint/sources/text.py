@@ -10,42 +10,50 @@ processing, so the landed stream can be replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farpoint.operators.joins import join_small
 from farpoint.streaming.runner import commit, run_to_end
 
 
+def line_ids(dataset_id: Column, file_name: Column, line_no: Column) -> Column:
+    """The id of a line, from nothing but its data set, file name and 1-based number.
+
+    A file's ids follow each other from a hash of its name on, so lines of one file never
+    share one, and two files do only if their hashes lie closer than they have lines.
+    """
+    return F.shiftrightunsigned(F.xxhash64(dataset_id.cast("long"), file_name), 2) + line_no.cast("long")
+
+
+def number_lines(raw: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Adds ``line_no``, 1-based within ``keys``, to lines that were read in runs told apart by ``order``.
+
+    ``raw`` carries ``_mid``, made by ``monotonically_increasing_id`` as it was read. Lines of a
+    run follow each other, so only the small table of runs is sorted, never the lines.
+    """
+    runs = raw.groupBy(*keys, *order).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = join_small(raw, runs, [*keys, *order])
+    return numbered.withColumn("line_no", (F.col("_mid") - F.col("_first") + F.col("_off") + 1).cast("long")).drop("_mid", "_first", "_off")
+
+
 def read_point_text(spark: SparkSession, path: str, dataset_id: int) -> DataFrame:
     """Lines of headerless point files as ``line_id, dataset_id, file_name, line_no, line``.
 
-    ``line_no`` is the 1-based line number within its file, counted across the
-    splits of a large file: rows keep file order within a split, and split
-    offsets come from the small table of splits. ``line_id`` packs the file's
-    rank and the line number, so ids are unique and the same on every run.
+    ``line_no`` is the 1-based line number within its file, counted across the splits of a
+    large file. ``line_id`` is that of ``line_ids``, the same whatever other files there are.
     """
     raw = spark.read.text(path).select(
+        F.lit(dataset_id).cast("long").alias("dataset_id"),
         F.col("value").alias("line"),
         F.input_file_name().alias("file_name"),
-        F.input_file_block_start().alias("_blk"),
+        F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    splits = raw.groupBy("file_name", "_blk").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    files = splits.select("file_name").distinct().withColumn("_rank", F.dense_rank().over(Window.orderBy("file_name")))
-    return (
-        raw.join(F.broadcast(splits), ["file_name", "_blk"])
-        .join(F.broadcast(files), "file_name")
-        .withColumn("line_no", (F.col("_mid") - F.col("_first") + F.col("_off") + 1).cast("long"))
-        .select(
-            ((F.col("_rank").cast("long") * F.lit(1 << 40)) + F.col("line_no")).alias("line_id"),
-            F.lit(dataset_id).cast("long").alias("dataset_id"),
-            "file_name",
-            "line_no",
-            "line",
-        )
-    )
+    lines = number_lines(raw, ["file_name"], ["_block"])
+    return lines.select(line_ids(F.col("dataset_id"), F.col("file_name"), F.col("line_no")).alias("line_id"), "dataset_id", "file_name", "line_no", "line")
 
 
 def read_item_lines_stream(spark: SparkSession, fmt: str = "text", **options: str) -> DataFrame:
