@@ -1,7 +1,7 @@
 """k-center queries over ``points`` and ``point_sets``.
 
-A data set is usable here when ``centers_k >= 1`` and ``partitions_l >= 1``; its
-usable points are those with non-null, finite coordinates.
+A data set is usable here when ``centers_k >= 1`` and, where it is cut into parts,
+``partitions_l >= 1``; its usable points are those with non-null, finite coordinates.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def _inputs(spark: SparkSession, root: str, needed=KCENTER_PARAMS, extra=()):
 
 def farthest_first_centers(spark: SparkSession, root: str) -> DataFrame:
     """Sequential FFT over each whole data set: up to ``k`` centres in order of choice."""
-    pts, params = _inputs(spark, root)
+    pts, params = _inputs(spark, root, ("centers_k",))
     return kcenter.sequential_centers(pts, params).select("dataset_id", "rank", "point_id", "x", "y", "chosen_at")
 
 

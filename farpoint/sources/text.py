@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators.joins import join_small
-from farpoint.streaming.runner import commit, run_to_end
+from farpoint.streaming.runner import commit, committed_epochs, run_to_end
 
 
 def line_ids(dataset_id: Column, file_name: Column, line_no: Column) -> Column:
@@ -57,31 +57,53 @@ def read_point_text(spark: SparkSession, path: str, dataset_id: int) -> DataFram
 
 
 def read_item_lines_stream(spark: SparkSession, fmt: str = "text", **options: str) -> DataFrame:
-    """A stream of raw item lines (column ``line``) from a ``text``, ``socket`` or other line source."""
-    return spark.readStream.format(fmt).options(**options).load().select(F.col("value").cast("string").alias("line"))
+    """A stream of bare lines from files (``text``), a ``socket`` or another line source: ``line, file, block``.
+
+    Lines of a micro-batch arrived in the order of ``file`` and ``block``. For files these are
+    the name and the place of a split; other sources have no file, and their partitions count.
+    """
+    raw = spark.readStream.format(fmt).options(**options).load()
+    if fmt == "text":
+        return raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    return raw.select(F.col("value").cast("string").alias("line"), F.lit("").alias("file"), F.spark_partition_id().cast("long").alias("block"))
+
+
+def number_arrivals(lines: DataFrame, landed: DataFrame, epoch: int) -> DataFrame:
+    """A micro-batch of lines in the ``item_arrivals`` layout: ``seq`` counts a stream's lines from 0.
+
+    ``lines`` has ``stream_id, line, file, block`` and should be persisted; ``landed`` tells how
+    many lines of a stream earlier micro-batches held (``stream_id, lines``). ``batch_id`` is the
+    epoch, and both times are those of landing.
+    """
+    marked = lines.withColumn("_mid", F.monotonically_increasing_id())
+    before = landed.groupBy("stream_id").agg(F.sum("lines").alias("_before"))
+    return join_small(number_lines(marked, ["stream_id"], ["file", "block"]), before, "stream_id", "left").select(
+        (F.coalesce("_before", F.lit(0)) + F.col("line_no") - 1).cast("long").alias("seq"),
+        "stream_id",
+        F.lit(epoch).cast("long").alias("batch_id"),
+        F.localtimestamp().alias("sent_at"),
+        F.localtimestamp().alias("received_at"),
+        "line",
+    )
 
 
 def land_item_lines(lines: DataFrame, stream_id: int, out: str, checkpoint: str) -> None:
-    """Numbers each received line and lands it in the ``item_arrivals`` layout under ``out``.
+    """Lands the lines of one stream, numbered in order of arrival, under ``out/epoch=e``.
 
-    ``seq`` is ``epoch * 2^32`` plus the line's index within its micro-batch, so
-    it increases with arrival across micro-batches; ``batch_id`` is the epoch and
-    ``received_at`` the time the micro-batch was landed. Rows go to
-    ``out/epoch=e``, overwritten if an epoch is replayed.
+    Numbers go on across micro-batches and restarts. An epoch that is replayed overwrites its rows.
     """
     spark = lines.sparkSession
 
     def handle(df: DataFrame, epoch: int) -> None:
-        within = Window.orderBy(F.spark_partition_id(), F.monotonically_increasing_id())
-        landed = df.select(
-            (F.lit(epoch).cast("long") * F.lit(1 << 32) + F.row_number().over(within) - 1).alias("seq"),
-            F.lit(stream_id).cast("long").alias("stream_id"),
-            F.lit(epoch).cast("long").alias("batch_id"),
-            F.localtimestamp().alias("sent_at"),
-            F.localtimestamp().alias("received_at"),
-            "line",
-        )
-        landed.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
-        commit(spark, out, epoch)
+        earlier = [f"{out}/epoch={e}" for e in committed_epochs(spark, out) if e < epoch]
+        landed = spark.createDataFrame([], "stream_id long, lines long")
+        if earlier:
+            landed = spark.read.schema("stream_id long").parquet(*earlier).groupBy("stream_id").agg(F.count(F.lit(1)).alias("lines"))
+        df = df.withColumn("stream_id", F.lit(stream_id).cast("long")).persist()
+        try:
+            number_arrivals(df, landed, epoch).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+            commit(spark, out, epoch)
+        finally:
+            df.unpersist()
 
     run_to_end(lines, handle, checkpoint)

@@ -55,9 +55,9 @@ def ingest_item_stream(spark: SparkSession, root: str, out: str | None = None, m
     return read_epochs(spark, out, "items", "seq long, stream_id long, batch_id long, received_at timestamp_ntz, item long")
 
 
-def read_epochs(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    """Union of a per-epoch table over committed epochs (empty with ``schema`` when none)."""
-    epochs = committed_epochs(spark, out)
+def read_epochs(spark: SparkSession, out: str, name: str, schema: str, before: int | None = None) -> DataFrame:
+    """Union of a per-epoch table over committed epochs, or those earlier than ``before`` (empty with ``schema`` when none)."""
+    epochs = [e for e in committed_epochs(spark, out) if before is None or e < before]
     if not epochs:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*[f"{out}/{name}/epoch={e}" for e in epochs])
@@ -124,45 +124,56 @@ def streaming_sticky(spark: SparkSession, root: str, out: str | None = None, max
     return fq.sticky_table(final_prefix(spark, out), batch.stream_params(spark, root)).select("stream_id", "item", "est_cnt")
 
 
-def frequent_items_stream_job(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The whole stream job: all three methods over each stream's first n items, labelled.
+def report_frequent_items(prefix: DataFrame, streams: DataFrame, out: str) -> DataFrame:
+    """Finds the frequent items of the streams' prefixes by all three methods and writes what they report.
 
-    Writes ``estimates`` (stream_id, method, item, label) and ``summary`` (per
-    stream and method: structure size and items reported) and returns the former.
+    Writes ``estimates`` (stream_id, method, item, cnt, label), with each item's true count and
+    whether it is frequent, and ``summary`` (per stream and method: the size of its structure and
+    the number of items reported). Returns the former.
     """
-    out = run_frequent_state(spark, root, out, max_files_per_trigger)
-    streams = batch.stream_params(spark, root)
-    prefix = final_prefix(spark, out)
+    spark = prefix.sparkSession
     counts = fq.item_counts(prefix)
     got = counts.groupBy("stream_id").agg(F.sum("cnt").alias("total"))
     tot = streams.join(got, "stream_id", "left").withColumn("total", F.coalesce("total", F.lit(0)).cast("long"))
-    lab = fq.labelled_counts(counts, tot)
-    exact = lab.filter("frequent").select("stream_id", F.lit("exact").alias("method"), "item", F.lit("+").alias("label"))
-    res_items = fq.reservoir(prefix, streams).select("stream_id", "item").distinct()
-    res = fq.label(res_items, counts, tot).select("stream_id", F.lit("reservoir").alias("method"), "item", "label")
+    lab = fq.labelled_counts(counts, tot).select("stream_id", "item", "cnt", F.when(F.col("frequent"), "+").otherwise("-").alias("label"))
     stk_all = fq.sticky_table(prefix, streams)
-    stk = fq.label(fq.sticky_frequent(stk_all, tot).select("stream_id", "item", "est_cnt"), counts, tot).select(
-        "stream_id", F.lit("sticky").alias("method"), "item", "label"
-    )
-    estimates = exact.unionByName(res).unionByName(stk)
-    estimates.write.mode("overwrite").parquet(f"{out}/estimates")
+    found = {
+        "exact": lab.filter("label = '+'").select("stream_id", "item"),
+        "reservoir": fq.reservoir(prefix, streams).select("stream_id", "item").distinct(),
+        "sticky": fq.sticky_frequent(stk_all, tot).select("stream_id", "item"),
+    }
+    reported = None
+    for method, items in found.items():
+        part = items.withColumn("method", F.lit(method))
+        reported = part if reported is None else reported.unionByName(part)
+    reported.join(lab, ["stream_id", "item"]).select("stream_id", "method", "item", "cnt", "label").write.mode("overwrite").parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
     base = tot.select("stream_id", fq.sample_size(F.col("phi")).alias("m"))
     structure = {
         "exact": counts.groupBy("stream_id").agg(F.count(F.lit(1)).alias("structure")),
         "reservoir": base.select("stream_id", F.col("m").alias("structure")),
         "sticky": stk_all.groupBy("stream_id").agg(F.count(F.lit(1)).alias("structure")),
     }
-    reported = spark.read.parquet(f"{out}/estimates").groupBy("stream_id", "method").agg(F.count(F.lit(1)).alias("reported"))
-    summary = None
+    sizes = None
     for method, s in structure.items():
         part = base.select("stream_id").join(s, "stream_id", "left").select(
             "stream_id", F.lit(method).alias("method"), F.coalesce("structure", F.lit(0)).cast("long").alias("structure")
         )
-        summary = part if summary is None else summary.unionByName(part)
-    summary.join(reported, ["stream_id", "method"], "left").select(
+        sizes = part if sizes is None else sizes.unionByName(part)
+    items = estimates.groupBy("stream_id", "method").agg(F.count(F.lit(1)).alias("reported"))
+    sizes.join(items, ["stream_id", "method"], "left").select(
         "stream_id", "method", "structure", F.coalesce("reported", F.lit(0)).cast("long").alias("reported")
     ).write.mode("overwrite").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/estimates")
+    return estimates
+
+
+def frequent_items_stream_job(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole stream job: all three methods over each stream's first n items, labelled.
+
+    Writes what ``report_frequent_items`` does and returns the estimates without their counts.
+    """
+    out = run_frequent_state(spark, root, out, max_files_per_trigger)
+    return report_frequent_items(final_prefix(spark, out), batch.stream_params(spark, root), out).drop("cnt")
 
 
 INGEST_ITEM_STREAM_SQL = """
