@@ -9,10 +9,11 @@ Two interchangeable execution paths give identical rows:
 
 * groups of at most ``LOCAL_GROUP_ROWS`` points (counted first) run as one
   vectorised NumPy pass per group inside ``applyInPandas``, O(N*k);
-* larger groups run as a distributed loop: each round is one Spark job over the
-  persisted points that computes every point's distance to its nearest chosen
-  centre and reduces it to the farthest point per group. Only that point (one
-  row per group) reaches the driver, so a group of any size works.
+* larger groups run as a distributed loop: each round is one Spark job that
+  compares every point with the newest centres and reduces it to the farthest
+  point per group. Only that point (one row per group) reaches the driver, so a
+  group of any size works. Points carry their distance to the nearest earlier
+  centre, written anew every ``CARRY_EVERY`` rounds, so the work grows with N*k.
 
 Output rows: the group keys, ``rank`` (1-based order of choice), ``point_id, x,
 y``, ``chosen_at`` (distance to the nearest earlier centre when chosen; null for
@@ -28,10 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farpoint.session import ship_package
+from farpoint.functions.geometry import dist
+from farpoint.operators.joins import join_small
+from farpoint.session import saved, ship_package, work_dir
 
 #: Largest group that is traversed in one task; larger groups use the distributed loop.
 LOCAL_GROUP_ROWS = 2_000_000
+#: Rounds of the distributed loop after which the points' smallest distances are written.
+CARRY_EVERY = 8
 
 
 def _traverse(pid: np.ndarray, x: np.ndarray, y: np.ndarray, k: int):
@@ -91,51 +96,33 @@ def _local(points: DataFrame, keys: list[str], schema: T.StructType) -> DataFram
 
 
 def _distributed(points: DataFrame, keys: list[str], ks: dict[tuple, int], schema: T.StructType) -> DataFrame:
-    spark = points.sparkSession
-    pts = points.select(*keys, "point_id", "x", "y").persist()
-    try:
-        firsts = pts.groupBy(*keys).agg(F.min(F.struct("point_id", "x", "y")).alias("c")).collect()
-        chosen: dict[tuple, list] = {}
-        for r in firsts:
-            key = tuple(r[k] for k in keys)
-            chosen[key] = [(r["c"]["point_id"], r["c"]["x"], r["c"]["y"], None)]
-        radii: dict[tuple, list] = {key: [] for key in chosen}
-        active = set(chosen)
-        center_type = T.ArrayType(T.StructType([T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]))
-        key_fields = [points.schema[k] for k in keys]
-        while active:
-            rows = [list(key) + [[(c[1], c[2]) for c in chosen[key]]] for key in active]
-            centers = spark.createDataFrame(rows, T.StructType(key_fields + [T.StructField("cs", center_type)]))
-            nearest = F.aggregate(
-                "cs",
-                F.lit(float("inf")),
-                lambda acc, c: F.least(
-                    acc,
-                    F.sqrt((F.col("x") - c["cx"]) * (F.col("x") - c["cx"]) + (F.col("y") - c["cy"]) * (F.col("y") - c["cy"])),
-                ),
-            )
-            far = (
-                pts.join(F.broadcast(centers), keys)
-                .withColumn("_m", nearest)
-                .groupBy(*keys)
-                .agg(F.min(F.struct((-F.col("_m")).alias("neg"), "point_id", "x", "y")).alias("f"))
-                .collect()
-            )
-            for r in far:
-                key = tuple(r[k] for k in keys)
-                dist = -r["f"]["neg"]
-                radii[key].append(dist)
-                if len(chosen[key]) >= ks[key] or dist == 0.0:
-                    active.discard(key)
-                else:
-                    chosen[key].append((r["f"]["point_id"], r["f"]["x"], r["f"]["y"], dist))
-        out = []
-        for key, cs in chosen.items():
-            for rank, (c, radius) in enumerate(zip(cs, radii[key]), start=1):
-                out.append(list(key) + [rank, c[0], c[1], c[2], c[3], radius])
-        return spark.createDataFrame(out, schema)
-    finally:
-        pts.unpersist()
+    spark, folder, turn = points.sparkSession, work_dir(points.sparkSession, "farthest-first"), 0
+    at = saved(points.select(*keys, "point_id", "x", "y", F.lit(float("inf")).alias("_m")), f"{folder}/0")
+    firsts = at.groupBy(*keys).agg(F.min(F.struct("point_id", "x", "y")).alias("c")).collect()
+    chosen = {tuple(r[k] for k in keys): [(r["c"]["point_id"], r["c"]["x"], r["c"]["y"], None)] for r in firsts}
+    radii: dict[tuple, list] = {key: [] for key in chosen}
+    active, carried = set(chosen), 0
+    center_type = T.ArrayType(T.StructType([T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]))
+    center_schema = T.StructType([points.schema[k] for k in keys] + [T.StructField("cs", center_type)])
+    nearest = F.aggregate("cs", F.col("_m"), lambda least, c: F.least(least, dist(F.col("x"), F.col("y"), c["cx"], c["cy"])))
+    while active:
+        # All groups are in the same round, so each has as many new centres.
+        rows = [[*key, [(c[1], c[2]) for c in chosen[key][carried:]]] for key in active]
+        near = join_small(at, spark.createDataFrame(rows, center_schema), keys).withColumn("_m", nearest)
+        if turn and turn % CARRY_EVERY == 0:
+            at = near = saved(near.select(at.columns), f"{folder}/{turn}")
+            carried = turn + 1
+        far = near.groupBy(*keys).agg(F.min(F.struct((-F.col("_m")).alias("neg"), "point_id", "x", "y")).alias("f")).collect()
+        for r in far:
+            key, away = tuple(r[k] for k in keys), -r["f"]["neg"]
+            radii[key].append(away)
+            if len(chosen[key]) >= ks[key] or away == 0.0:
+                active.discard(key)
+            else:
+                chosen[key].append((r["f"]["point_id"], r["f"]["x"], r["f"]["y"], away))
+        turn += 1
+    out = [[*key, rank, *c, radius] for key, cs in chosen.items() for rank, (c, radius) in enumerate(zip(cs, radii[key], strict=True), start=1)]
+    return spark.createDataFrame(out, schema)
 
 
 def farthest_first(points: DataFrame, keys: list[str], k: DataFrame, local_rows: int = LOCAL_GROUP_ROWS, bounded: bool = False) -> DataFrame:

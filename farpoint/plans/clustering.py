@@ -198,7 +198,7 @@ src AS (SELECT dataset_id AS g1, 0 AS g2, point_id, x, y, k FROM up),
 
 _TWO = f"WITH RECURSIVE {_SQL_KCENTER_INPUT.strip()},{_two_round_sql()}"
 
-FARTHEST_FIRST_CENTERS_SQL = _SEQ + """
+FARTHEST_FIRST_CENTERS_SQL = _SEQ.replace(" AND coalesce(partitions_l >= 1, false)", "") + """
 SELECT g1 AS dataset_id, CAST(rank AS INTEGER) AS rank, point_id, x, y, chosen_at FROM fft"""
 
 FFT_RADIUS_CURVE_SQL = _SEQ + """
