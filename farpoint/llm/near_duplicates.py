@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.text import mix64, read_documents, slices, text_bytes, word_hashes
+from farpoint.operators.joins import join_small
 from farpoint.session import ship_package, work_dir
 
 #: Values per band and bands: of pairs at similarity 0.8, one in two million shares no band and is not compared; of more similar ones, fewer.
@@ -156,20 +157,20 @@ def _similar(percent: int) -> Column:
     return 100 * both >= percent * (F.size("x") + F.size("y") - both)
 
 
-def sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+def sharing_rare(sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (``node``, ``n``, ``other``, ``m``) of ``sets`` with different labels that may be ``percent`` alike; none that are is missing.
 
     A set that is so like another lacks less than a fixed part of it. So of each set's
     shingles, taken from the rarest on, the first such part and one more must hold a common one.
     And two sets can't have more in common than either has of shingles found elsewhere (``held``),
-    nor differ in fewer shingles than their ``parity`` does in bits.
+    nor differ in fewer shingles than their ``parity`` does in bits (``sketches``: ``node``, ``parity``).
     """
-    each = sets.select("node", "n", "label", "parity", F.explode("shingles").alias("shingle"))
+    each = sets.select("node", "n", "label", F.explode("shingles").alias("shingle"))
     found = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("label").alias("low"), F.max("label").alias("high"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
     held = F.sum((F.col("times") > 1).cast("long")).over(Window.partitionBy("node"))
     first = each.join(found, "shingle").withColumn("held", held).withColumn("rank", rank).filter(f"rank <= n - ceil({int(percent)} * n / 100) + 1 and low != high")
-    first = first.select("node", "n", "label", "held", "parity", "shingle")
+    first = first.select("node", "n", "label", "held", "shingle").join(sketches, "node")
     other = first.select(F.col("node").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"), F.col("held").alias("other_held"), F.col("parity").alias("other_parity"), "shingle")
     possible = f"100 * least(held, other_held) >= {int(percent)} * (n + m - least(held, other_held))"
     differ = " + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(PARITY_BITS // 64))
@@ -199,12 +200,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = members.filter("node != pivot.node").select(F.col("node").alias("a"), "n", F.col("pivot.node").alias("b"), F.col("pivot.n").alias("m")).filter(lengths)
     pairs = saved(pairs.select("a", "b").distinct(), f"{folder}/pairs")
     wanted = members.select("doc_id").distinct()
-    shingles = _sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), shingle_words, signed=False)
+    shingles = _sets(join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi"), shingle_words, signed=False)
     shingles = saved(shingles.filter("node is not null").select("node", "shingles", "parity").dropDuplicates(["node"]), f"{folder}/sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        x = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-        y = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+        # Few pairs need few sets, and only those are moved.
+        x, y = (join_small(shingles.select(F.col("node").alias(c), F.col("shingles").alias(s)), pairs.select(c).distinct(), c, "left_semi") for c, s in ("ax", "by"))
         return pairs.join(x, "a").join(y, "b").filter(_similar(percent)).select("a", "b")
 
     tried = pairs
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if turn <= TURNS:
             across = grouped.filter("label != p.label").select("node", "n", F.col("p.node").alias("other"), F.col("p.n").alias("m")).filter(lengths)
         else:
-            across = sharing_rare(grouped.select("node", "n", "label").distinct().join(shingles, "node"), percent).filter(lengths)
+            across = sharing_rare(join_small(shingles.drop("parity"), grouped.select("node", "n", "label").distinct(), "node"), shingles.select("node", "parity"), percent).filter(lengths)
         across = across.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
         across = saved(across.join(tried, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
         labels = merged(labels, saved(confirmed(across), f"{folder}/links-{turn}"), f"{folder}/groups-{turn}")
