@@ -29,6 +29,9 @@ POOL_TOKENS = 16 << 20
 #: Encoded words that a worker keeps at most.
 CACHED_WORDS = 800_000
 
+#: How special tokens start.
+MARK = b"<|"
+
 _PUNCTUATION = string.punctuation.encode()
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -95,7 +98,6 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         if suffix:
@@ -104,6 +106,8 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         words = text.lower().split()
+        if MARK in text:  # special tokens count in their own letter case only
+            words = [w if MARK in w else w.lower() for w in text.split()]
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
@@ -164,7 +168,7 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Packs the tokens of ``docs`` (``doc_id``, ``text``) into sequences of at most ``capacity`` tokens.
 
     One row per piece of a document: ``start`` (the document's tokens before it), ``length``,
@@ -172,7 +176,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capaci
     ``sequence_id`` and ``offset`` (its place there, without gaps). Every document ends with
     ``end_id``; a null or empty text is that token alone. Repeated rows are packed each for
     itself, null ids stay null, other columns are ignored. The tokenizer file is read on the
-    driver; it must drop white space, as word-level ones do.
+    driver; it must drop white space, as word-level ones do. Documents are packed in pools of
+    about ``pool_tokens`` in the order of the rows, and sequence numbers rise from pool to pool.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -207,17 +212,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capaci
                     piece = (doc_id, start, ids[4 * start : 4 * (start + capacity)], total)
                     (full if len(piece[2]) == 4 * capacity else rest).append(piece)
                 tokens += total
-                if tokens >= POOL_TOKENS:
+                if tokens >= pool_tokens:
                     yield from packed()
         yield from packed()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).mapInArrow(pack, SCHEMA)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its token ids instead of the ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, tokenizer).select(
+    return pack_documents(docs, tokenizer, pool_tokens=pool_tokens).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

@@ -246,3 +246,17 @@ def test_transcripts_keep_text_that_looks_like_a_mark(spark):
     found = {r["conv_id"]: r for r in transcripts.parse_transcripts(new, model).collect()}
     assert [t["text"] for t in found[1]["turns"]] == ["\n".join(["see", *told]), "https://example.org/b\nelse:", "Note: thanks"]
     assert "https://example.org/c" in found[2]["rendered"] and "Warning: hot" in found[3]["rendered"]
+
+
+def test_packed_ids_equal_the_tokenizer_also_for_special_tokens(spark):
+    import os
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["One <|endoftext|> two", "<|ENDOFTEXT|> A", "Ab<|endoftext|>Cd. x", "<|startoftext|>", "a <| b |>", "Été <|EndOfText|>!", FOX]
+    rows = packing.packed_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        ids = [*Tokenizer.from_file(path).encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+        assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
