@@ -21,6 +21,8 @@ from farpoint.session import work_dir
 
 #: Predictions less probable than this count as no language.
 LEAST_LANGUAGE_SCORE = 0.5
+#: Tokens of documents that may change places when they are packed.
+PACKED_TOGETHER = 1 << 20
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -34,14 +36,20 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus is labelled with; the rest go."""
+    """Documents in one of the languages that the corpus is labelled with; the rest go.
+
+    Null and empty texts have no language. Repeated rows stay or go together.
+    """
     model = fit_language_model(docs, F.lit(True))
-    found = identify_languages(docs, model, docs.columns)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = identify_languages(docs.select("text", F.struct(*docs.columns).alias("__row")), model, ["__row"])
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("__row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those left without words go."""
+    """Documents without the lines that ten or more of them share; those left without words go.
+
+    So do null and empty texts. Repeated rows count as documents of their own.
+    """
     cleaned = _with_text(drop_common_lines(docs, least=10), docs.columns)
     return cleaned.filter(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")) > 0)
 
@@ -68,8 +76,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix cut into training sequences of at most 2048 tokens."""
-    return packed_pieces(docs)
+    """The mix cut into training sequences of at most 2048 tokens, which are numbered in training order.
+
+    That order is the one in which the mix was written. Documents only change places within a
+    pool of some hundred sequences. A null or empty text is its end token, repeated rows are
+    packed each for itself.
+    """
+    if docs.inputFiles():
+        name = F.col("_metadata.file_name")
+        place = docs.select("doc_id", "text", F.length(name).alias("__digits"), name.alias("__file"), F.col("_metadata.row_index").alias("__row"))
+        docs = place.repartitionByRange("__digits", "__file", "__row").sortWithinPartitions("__digits", "__file", "__row")
+    return packed_pieces(docs, PACKED_TOGETHER)
 
 
 STAGES = [
