@@ -166,16 +166,16 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = pa.array(pieces.value, pa.binary())
+        by_id = pa.array(pieces.value, pa.large_binary())
         for batch in batches:
             ends, start = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy()), 0
             while start < batch.num_rows:
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_IDS, side="right")))
                 part = batch.slice(start, stop - start)
-                pieces_of = by_id.take(part.column("ids").flatten()).to_pylist()
-                bounds = [0, *(ends[start:stop] - before).tolist()]
-                texts = [b"".join(pieces_of[a:b]).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                bounds = np.concatenate([[0], ends[start:stop] - before]).astype(np.int64)
+                joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), by_id.take(part.column("ids").flatten())), pa.scalar(b"", pa.large_binary()))
+                texts = [t.decode("utf-8", "replace") for t in joined.to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
                 start = stop
 
