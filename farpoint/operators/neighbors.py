@@ -304,9 +304,13 @@ def pairs_within(cells: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def neighbor_pairs_of(points: DataFrame, cells: DataFrame, params: DataFrame) -> DataFrame:
+def neighbor_pairs_of(
+    points: DataFrame, cells: DataFrame, params: DataFrame, point_columns: tuple[str, ...] = (), neighbor_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """All neighbours of a (small) set of points: ``dataset_id, outlier_id, neighbor_id, dist``.
 
+    Further columns of the points and of their neighbours come along when named; their names must differ.
+
     ``points`` has ``dataset_id, point_id, x, y, i, j``; neighbours come from all of ``cells``.
     Target cells are pruned by their boxes before any pair is formed.
     """
@@ -316,19 +320,19 @@ def neighbor_pairs_of(points: DataFrame, cells: DataFrame, params: DataFrame) ->
     pairs = _cell_pairs(probe_boxes, target_boxes, d, BLOCK7).filter(
         box_min_dist(box(), box("t_")) <= F.col("_d")
     ).select("dataset_id", "i", "j", "ti", "tj", "t_x0", "t_x1", "t_y0", "t_y1", "_d")
-    probe = points.select("dataset_id", "i", "j", F.col("point_id").alias("pa"), F.col("x").alias("xa"), F.col("y").alias("ya"))
+    probe = points.select("dataset_id", "i", "j", F.col("point_id").alias("pa"), F.col("x").alias("xa"), F.col("y").alias("ya"), *point_columns)
     probe = probe.join(pairs, ["dataset_id", "i", "j"]).filter(
         box_min_dist(point_box(F.col("xa"), F.col("ya")), box("t_")) <= F.col("_d")
     )
     b = cells.select(
         "dataset_id", F.col("i").alias("ti"), F.col("j").alias("tj"),
-        F.col("point_id").alias("pb"), F.col("x").alias("xb"), F.col("y").alias("yb"),
+        F.col("point_id").alias("pb"), F.col("x").alias("xb"), F.col("y").alias("yb"), *neighbor_columns,
     )
     dd = dist(F.col("xa"), F.col("ya"), F.col("xb"), F.col("yb"))
     return (
         probe.join(b, ["dataset_id", "ti", "tj"])
         .filter((F.col("pa") != F.col("pb")) & (dd <= F.col("_d")))
-        .select("dataset_id", F.col("pa").alias("outlier_id"), F.col("pb").alias("neighbor_id"), dd.alias("dist"))
+        .select("dataset_id", F.col("pa").alias("outlier_id"), F.col("pb").alias("neighbor_id"), dd.alias("dist"), *point_columns, *neighbor_columns)
     )
 
 

@@ -23,6 +23,19 @@ from farpoint.session import work_dir
 from farpoint.sources.tables import stream_table
 from farpoint.streaming.runner import commit, committed_epochs, run_to_end
 
+def new_arrivals(df: DataFrame, out: str, epoch: int) -> DataFrame:
+    """The arrivals of an epoch that no earlier epoch saw, noted in ``seen/epoch=e``; ``df`` has each once and is persisted."""
+    spark = df.sparkSession
+    low, high = df.agg(F.min("batch_id"), F.max("batch_id")).first()
+    earlier = [f"{out}/seen/epoch={e}" for e in committed_epochs(spark, out) if e < epoch]
+    new = df
+    if earlier and low is not None:
+        seen = spark.read.schema("seq long, batch_id long").parquet(*earlier).filter(F.col("batch_id").between(low, high))
+        new = df.join(seen.select("seq"), "seq", "left_anti")
+    new.select("seq", "batch_id").write.mode("overwrite").parquet(f"{out}/seen/epoch={epoch}")
+    return new
+
+
 def ingest_item_stream(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lands typed items once per arrival and quarantines other lines; returns the landed items.
 
@@ -36,13 +49,7 @@ def ingest_item_stream(spark: SparkSession, root: str, out: str | None = None, m
     def handle(df: DataFrame, epoch: int) -> None:
         df = fq.arrivals_once(df).persist()
         try:
-            low, high = df.agg(F.min("batch_id"), F.max("batch_id")).first()
-            earlier = [f"{out}/seen/epoch={e}" for e in committed_epochs(spark, out) if e < epoch]
-            new = df
-            if earlier and low is not None:
-                seen = spark.read.schema("seq long, batch_id long").parquet(*earlier).filter(F.col("batch_id").between(low, high))
-                new = df.join(seen.select("seq"), "seq", "left_anti")
-            new.select("seq", "batch_id").write.mode("overwrite").parquet(f"{out}/seen/epoch={epoch}")
+            new = new_arrivals(df, out, epoch)
             fq.typed_items(new).select("seq", "stream_id", "batch_id", "received_at", "item").write.mode("overwrite").parquet(
                 f"{out}/items/epoch={epoch}"
             )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -10,10 +11,12 @@ import pandas as pd
 TABLES = ("point_sets", "points", "point_lines", "streams", "item_arrivals")
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
+def duck(root: str, tables: tuple[str, ...] = TABLES) -> duckdb.DuckDBPyConnection:
+    """The tables of a folder as views; each is a file or a folder of files."""
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for t in tables:
+        path = f"{root}/{t}.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path + '/*.parquet' if os.path.isdir(path) else path}')")
     return con
 
 

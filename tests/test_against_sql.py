@@ -2,9 +2,10 @@
 
 import pytest
 
-from farpoint.plans import clustering, frequent, jobs, outliers, quality
+from farpoint.plans import clustering, frequent, history, jobs, outliers, quality, thresholds
 from farpoint.streaming import cells as streaming_cells
 from farpoint.streaming import items as streaming_items
+from farpoint.streaming import periods
 from oracle import diff, duck
 
 POINT_QUERIES = [
@@ -32,7 +33,7 @@ STREAM_QUERIES = [
     (streaming_items, "ingest_item_stream"), (streaming_items, "streaming_item_counts"),
     (streaming_items, "streaming_reservoir"), (streaming_items, "streaming_sticky"),
     (streaming_items, "frequent_items_stream_job"), (streaming_cells, "streaming_cell_counts"),
-    (streaming_cells, "streaming_approx_outliers"),
+    (streaming_cells, "streaming_approx_outliers"), (periods, "hourly_frequent_items"),
 ]
 
 CASES = (
@@ -42,6 +43,7 @@ CASES = (
     + [(quality, n) for n in QUALITY_QUERIES]
     + [(jobs, n) for n in JOB_QUERIES]
     + STREAM_QUERIES
+    + [(history, "outlier_load_history"), (thresholds, "distance_threshold_choice"), (thresholds, "outlier_counts_by_threshold")]
 )
 
 
