@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.text import WORD, read_documents
 
-#: Common function words of English, French, German and Spanish; running text has some, lists and junk have few.
-STOP_WORDS = (
-    "the of and to in a is that it was for on are with as be this by "
-    "le la les de des et en un une du que qui est dans pour pas "
-    "der die das und zu den von mit ist nicht ein eine auf "
-    "el los las y que se del por con una su para al es"
-).split()
+#: Common function words by language; a fifth of the words of running text are among them, lists and junk have few.
+STOP_WORDS_OF = {
+    "en": "the of and to in a is that it was for on are with as be this by",
+    "fr": "le la les de des et en un une du que qui est dans pour pas",
+    "de": "der die das und zu den von mit ist nicht ein eine auf",
+    "es": "el los las y que se del por con una su para al es",
+}
+STOP_WORDS = sorted({word for words in STOP_WORDS_OF.values() for word in words.split()})
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ RULES = (
     Rule("word_length", "word_chars / n_words", low=2, high=15),
     Rule("symbols", "n_symbols / n_words", high=0.5),
     Rule("duplicate_lines", "n_dup_lines / n_lines", high=0.5),
-    Rule("stop_words", "n_stop_words", low=1),
+    Rule("stop_words", "n_stop_words / n_words", low=0.05),
     Rule("capitals", "n_capitals / n_words", high=0.6),
 )
 
@@ -66,9 +67,18 @@ def _covered(starts: Column, window: int) -> Column:
     return F.aggregate(F.zip_with(starts, following, lambda s, t: F.least(t - s, F.lit(window))), F.lit(0), lambda total, x: total + x)
 
 
+def _has_stop_words(docs: DataFrame, body: Column) -> Column:
+    """Whether ``STOP_WORDS_OF`` covers a text's language; where ``lang`` is null or missing, whether it is mostly in Latin letters."""
+    latin = 2 * F.regexp_count(body, F.lit("[A-Za-z]")) >= F.regexp_count(body, F.lit(r"\p{L}"))
+    if "lang" not in docs.columns:
+        return latin
+    return F.when(F.col("lang").isNull(), latin).otherwise(F.col("lang").isin(*STOP_WORDS_OF))
+
+
 def text_statistics(docs: DataFrame, keep: list[str], text: str = "text", window: int = 8) -> DataFrame:
     """``keep`` and the counts that rules are written in, one row per row of ``docs``; a null text counts as empty.
 
+    ``n_stop_words`` counts in any letter case and is null for languages without a list of stop words.
     Columns that later ones use more than once are projected first, so each is computed once.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -78,6 +88,7 @@ def text_statistics(docs: DataFrame, keep: list[str], text: str = "text", window
         F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)).alias("__lines"),
         F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(body, F.lit("[A-Z]{2,}")).cast("long").alias("n_capitals"),
+        _has_stop_words(docs, body).alias("__listed"),
     )
     staged = staged.withColumn("__windows", _window_hashes(F.col("__words"), window))
     repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
@@ -88,7 +99,7 @@ def text_statistics(docs: DataFrame, keep: list[str], text: str = "text", window
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_covered(F.col("__starts"), window), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("__lines").cast("long").alias("n_lines"),
-        F.size(F.array_intersect("__words", F.array(*map(F.lit, STOP_WORDS)))).cast("long").alias("n_stop_words"),
+        F.when(F.col("__listed"), F.size(F.filter("__words", lambda w: F.lower(w).isin(*STOP_WORDS)))).cast("long").alias("n_stop_words"),
         "n_capitals",
     )
 
@@ -111,7 +122,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Statistics, ``failed`` (the first rule broken, or null) and ``kept`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Null and empty texts have no words and fail ``word_count``. Repeated rows and null ids
-    are judged each for itself; other columns are ignored.
+    are judged each for itself. ``lang``, where there is one, says whether stop words can be
+    judged; other columns are ignored.
     """
     return text_statistics(docs, ["doc_id"]).withColumn("failed", failed_rule(rules)).withColumn("kept", F.col("failed").isNull())
 

@@ -167,6 +167,17 @@ def test_rule_statistics_equal_brute_force(docs, nothing):
     assert rules.apply_rules(nothing).count() == 0
 
 
+def test_stop_words_count_in_any_case_and_only_where_a_list_exists(spark):
+    title = "The Keeper Of The Old Mill Went To Town With A Basket And Sold It For A Coin That Was On The Table"
+    russian = "старый мельник пошёл утром в город с корзиной яблок и продал их на рынке за монету потом он вернулся домой к своей семье и лёг спать"
+    names = " ".join(f"Item{i}" for i in range(30))
+    rows = [(1, title, "en"), (2, russian, "ru"), (3, russian, None), (4, names, "en"), (5, names, None), (6, names, "pl")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    failed = {r["doc_id"]: r["failed"] for r in rules.apply_rules(texts).collect()}
+    assert failed == {1: None, 2: None, 3: None, 4: "stop_words", 5: "stop_words", 6: None}
+    assert rules.apply_rules(texts.drop("lang")).filter("kept").count() == 3
+
+
 def test_fingerprints_add_up(spark):
     texts = spark.createDataFrame([("a", "one two\nthree"), ("b", "three\none two"), ("c", "one two"), ("d", "three"), ("e", None), ("f", "")], "id string, text string")
     found = {r["id"]: (r["exact"], r["pairs"], r["n_pairs"]) for r in fingerprints.fingerprints(texts, ["id"]).collect()}
