@@ -243,6 +243,13 @@ def neighbor_counts(cells: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+def in_reach(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``cells`` that lie in the 7x7 block of one of ``keys`` (``dataset_id, i, j``)."""
+    around = keys.select("dataset_id", "i", "j", F.explode(offsets(BLOCK7)).alias("o"))
+    reach = around.select("dataset_id", (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j")).distinct()
+    return cells.join(reach, ["dataset_id", "i", "j"], "left_semi")
+
+
 def neighbor_counts_in(
     cells: DataFrame, probe_cells: DataFrame, params: DataFrame, prune_at: str | None = None, stats: DataFrame | None = None
 ) -> DataFrame:
@@ -255,9 +262,7 @@ def neighbor_counts_in(
     """
     # One row per probe cell; persisted because three branches filter by it.
     keys = probe_cells.select("dataset_id", "i", "j").persist()
-    around = keys.select("dataset_id", "i", "j", F.explode(offsets(BLOCK7)).alias("o"))
-    reach = around.select("dataset_id", (F.col("i") + F.col("o.di")).alias("i"), (F.col("j") + F.col("o.dj")).alias("j")).distinct()
-    coords = distinct_coords(cells.join(reach, ["dataset_id", "i", "j"], "left_semi"))
+    coords = distinct_coords(in_reach(cells, keys))
     probe = coords.join(keys, ["dataset_id", "i", "j"], "left_semi")
     stats = stats if stats is not None else cell_boxes(cells, weight=None).persist()
     counts = within_counts(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from farpoint.plans import clustering, frequent, history, jobs, outliers, quality, thresholds
+from farpoint.plans import clustering, frequent, history, jobs, merge, outliers, quality, thresholds
 from farpoint.streaming import cells as streaming_cells
 from farpoint.streaming import items as streaming_items
 from farpoint.streaming import periods
@@ -28,7 +28,7 @@ QUALITY_QUERIES = [
     "validate_point_set_params", "validate_stream_params", "point_set_profile", "duplicate_points",
     "duplicate_deliveries", "stream_batch_profile", "rejected_item_lines", "rejected_point_lines", "ingest_point_files",
 ]
-JOB_QUERIES = ["outlier_detection_job", "kcenter_outlier_job", "raw_file_outlier_job", "outlier_flags_merge"]
+JOB_QUERIES = ["outlier_detection_job", "kcenter_outlier_job", "raw_file_outlier_job"]
 STREAM_QUERIES = [
     (streaming_items, "ingest_item_stream"), (streaming_items, "streaming_item_counts"),
     (streaming_items, "streaming_reservoir"), (streaming_items, "streaming_sticky"),
@@ -43,7 +43,7 @@ CASES = (
     + [(quality, n) for n in QUALITY_QUERIES]
     + [(jobs, n) for n in JOB_QUERIES]
     + STREAM_QUERIES
-    + [(history, "outlier_load_history"), (thresholds, "distance_threshold_choice"), (thresholds, "outlier_counts_by_threshold")]
+    + [(merge, "outlier_flags_merge"), (history, "outlier_load_history"), (thresholds, "distance_threshold_choice"), (thresholds, "outlier_counts_by_threshold")]
 )
 
 
