@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.draws import uniform
 from farpoint.functions.parse import item_of, item_reason
-from farpoint.operators.joins import join_small, number_rows, top_k_per_group
+from farpoint.operators.joins import join_small, nth_values, number_rows, top_k_per_group
 
 #: Default seeds of the two samplers; they differ so their draws are independent.
 RESERVOIR_SEED = 42
@@ -63,6 +63,19 @@ def prefix(items: DataFrame, streams: DataFrame) -> DataFrame:
     return numbered.join(n, "stream_id").filter(F.col("pos") <= F.col("n_items")).drop("n_items")
 
 
+def first_items(items: DataFrame, streams: DataFrame) -> DataFrame:
+    """The rows of ``prefix`` without their positions: a filter by each stream's last ``seq``, so the stream is not sorted.
+
+    The table of last numbers has at most one row per stream, as ``streams`` has.
+    """
+    n = streams.select("stream_id", F.col("n_items").alias("limit"))
+    ends = n.join(nth_values(items, ["stream_id"], "seq", n), "stream_id", "left").select("stream_id", "nth")
+    return (
+        items.select("stream_id", "seq", "item").join(F.broadcast(ends), "stream_id")
+        .filter(F.col("nth").isNull() | (F.col("seq") <= F.col("nth"))).drop("nth")
+    )
+
+
 def totals(pre: DataFrame, streams: DataFrame) -> DataFrame:
     """Per stream: ``total`` prefix length (0 for a stream with no items) and its parameters."""
     counted = pre.groupBy("stream_id").agg(F.count(F.lit(1)).alias("total"))

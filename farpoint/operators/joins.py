@@ -60,6 +60,26 @@ def number_rows(
     beyond their group's limit are dropped before any sorting, so taking the
     first n rows of a long group sorts only about n rows.
     """
+    sliced, offsets = _slices(df, keys, order, rows_per_slice)
+    if limits is not None:
+        offsets = offsets.join(F.broadcast(limits), keys).filter(F.col("_off") < F.col("limit")).drop("limit")
+    return _numbered(sliced, offsets, keys, order).withColumnRenamed("_pos", out)
+
+
+def nth_values(df: DataFrame, keys: list[str], order: str, limits: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """The value of a unique integer ``order`` column at each group's ``limit``-th row: ``keys..., nth``.
+
+    Groups with fewer rows are left out. Slices are counted as in ``number_rows``, and only the one
+    slice per group in which the limit falls is sorted, so all rows up to it can be had by a filter.
+    """
+    sliced, offsets = _slices(df.select(*keys, order), keys, order, rows_per_slice)
+    last = offsets.join(F.broadcast(limits), keys).filter((F.col("_off") < F.col("limit")) & (F.col("limit") <= F.col("_off") + F.col("_c")))
+    found = _numbered(sliced, last, keys, order, "limit").filter(F.col("_pos") == F.col("limit"))
+    return found.select(*keys, F.col(order).alias("nth"))
+
+
+def _slices(df: DataFrame, keys: list[str], order: str, rows_per_slice: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with their slice ``_s``, and per slice its rows ``_c`` and the group's rows before it, ``_off``."""
     stats = df.groupBy(*keys).agg(
         F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
@@ -70,14 +90,11 @@ def number_rows(
     sliced = df.join(F.broadcast(stats), keys).withColumn("_s", F.expr(f"({order} - _lo) div _w")).drop("_lo", "_w")
     counts = sliced.groupBy(*keys, "_s").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_s", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    if limits is not None:
-        offsets = offsets.join(F.broadcast(limits), keys).filter(F.col("_off") < F.col("limit")).drop("limit")
-        sliced = sliced.join(F.broadcast(offsets.select(*keys, "_s")), [*keys, "_s"], "left_semi")
+    return sliced, counts.select(*keys, "_s", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+
+
+def _numbered(sliced: DataFrame, offsets: DataFrame, keys: list[str], order: str, *extra: str) -> DataFrame:
+    """Rows of the slices in ``offsets`` with their position ``_pos`` in the group, and ``extra`` columns of ``offsets``."""
     within = Window.partitionBy(*keys, "_s").orderBy(order)
-    return (
-        sliced.withColumn("_r", F.row_number().over(within))
-        .join(F.broadcast(offsets), [*keys, "_s"])
-        .withColumn(out, (F.col("_off") + F.col("_r")).cast("long"))
-        .drop("_s", "_r", "_off")
-    )
+    rows = sliced.join(F.broadcast(offsets.select(*keys, "_s", "_off", *extra)), [*keys, "_s"])
+    return rows.withColumn("_pos", (F.col("_off") + F.row_number().over(within)).cast("long")).drop("_s", "_off")

@@ -39,17 +39,17 @@ def stream_items(spark: SparkSession, root: str, streams: DataFrame) -> DataFram
 
 def _prefix(spark: SparkSession, root: str):
     """The prefix rows, persisted: every query reads them several times (counts,
-    samples, totals). The numbering is deterministic, so partitions lost with an
+    samples, totals). They depend on the data alone, so partitions lost with an
     executor are recomputed to the same rows."""
     streams = stream_params(spark, root)
-    pre = fq.prefix(stream_items(spark, root, streams), streams).persist()
+    pre = fq.first_items(stream_items(spark, root, streams), streams).persist()
     return pre, streams
 
 
 def stream_prefix(spark: SparkSession, root: str) -> DataFrame:
     """The first n items of each stream with their position."""
-    pre, _ = _prefix(spark, root)
-    return pre.select("stream_id", "seq", "pos", "item")
+    streams = stream_params(spark, root)
+    return fq.prefix(stream_items(spark, root, streams), streams).select("stream_id", "seq", "pos", "item")
 
 
 def item_counts(spark: SparkSession, root: str) -> DataFrame:

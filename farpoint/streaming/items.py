@@ -91,7 +91,7 @@ class PrefixState:
         wanted = join_small(df, open_at, ["stream_id"]).filter(F.col("_cut").isNull() | (F.col("seq") < F.col("_cut")))
         merged = before.unionByName(fq.typed_items(wanted).select("stream_id", "seq", "item")).dropDuplicates(["stream_id", "seq"]).persist()
         try:
-            prefix = fq.prefix(merged, self.streams).select("stream_id", "seq", "item")
+            prefix = fq.first_items(merged, self.streams)
             prefix.write.mode("overwrite").parquet(f"{self.out}/prefix/epoch={epoch}")
             commit(self.spark, self.out, epoch)
         finally:
