@@ -13,10 +13,13 @@ thresholds come from a parameter table with one row per data set.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import BLOCK7, cell_index, offsets
+from farpoint.functions.geometry import cell_index
+from farpoint.operators import tiles
 from farpoint.operators.joins import top_k_per_group
 
 SURE, UNCERTAIN, INLIER = "sure", "uncertain", "inlier"
@@ -50,26 +53,21 @@ def cell_counts(cells: DataFrame, weight: str | None = None) -> DataFrame:
 def cell_neighborhoods(counts: DataFrame) -> DataFrame:
     """Adds ``n3`` and ``n7``: points in the 3x3 and 7x7 blocks around each non-empty cell.
 
-    Each cell sends its size to the 49 cells of its 7x7 block; one aggregation
-    then sums what each cell receives, and its own size tells empty cells (which
-    are dropped) from non-empty ones. 49 rows per non-empty cell, no join.
+    ``counts`` has one row per cell. It goes to its tile and to those that it is in reach of, and
+    each tile sums the blocks of its own cells.
     """
-    spread = counts.select(
-        "dataset_id", "i", "j", "size", F.explode(offsets(BLOCK7)).alias("o")
-    ).select(
-        "dataset_id",
-        (F.col("i") + F.col("o.di")).alias("i"),
-        (F.col("j") + F.col("o.dj")).alias("j"),
-        F.when((F.col("o.di") == 0) & (F.col("o.dj") == 0), F.col("size")).otherwise(F.lit(0)).alias("own"),
-        F.when((F.abs(F.col("o.di")) <= 1) & (F.abs(F.col("o.dj")) <= 1), F.col("size")).otherwise(F.lit(0)).alias("near"),
-        F.col("size").alias("far"),
-    )
-    return (
-        spread.groupBy("dataset_id", "i", "j")
-        .agg(F.sum("own").alias("size"), F.sum("near").alias("n3"), F.sum("far").alias("n7"))
-        .filter(F.col("size") > 0)
-        .select("dataset_id", "i", "j", F.col("size").cast("long"), F.col("n3").cast("long"), F.col("n7").cast("long"))
-    )
+    rows = tiles.spread(counts.select("dataset_id", "i", "j", "size"))
+    return tiles.Groups(rows).of(rows).applyInArrow(_block_sizes, "dataset_id long, i long, j long, size long, n3 long, n7 long")
+
+
+def _block_sizes(table: pa.Table) -> pa.Table:
+    cell = tiles.cell_numbers(table)
+    order = np.argsort(cell)
+    home, size = (c[order] for c in tiles.columns(table, "home", "size"))
+    n3, n7 = tiles.block_sizes(cell[order], size)
+    found = table.take(order[home])
+    i, j = tiles.cells_at(found)
+    return pa.table([found.column("dataset_id"), i, j, size[home], n3[home], n7[home]], ["dataset_id", "i", "j", "size", "n3", "n7"])
 
 
 def classify_cells(neighborhoods: DataFrame, params: DataFrame) -> DataFrame:

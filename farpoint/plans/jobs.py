@@ -56,7 +56,7 @@ def outlier_detection_job(spark: SparkSession, root: str, out: str | None = None
     skipped_point_sets(read_table(spark, root, "point_sets"), needed).write.mode("overwrite").parquet(f"{out}/skipped")
     cells, params = gridded(spark, root, needed)
     classes = grid_classes(cells, params).persist()
-    outl = exact_outlier_points(cells, params, classes).persist()
+    outl = exact_outlier_points(cells, params).persist()
     try:
         k = params.select("dataset_id", F.col("top_k").alias("_k"))
         top = top_k_per_group(outl.join(k, "dataset_id"), ["dataset_id"], [F.col("neighbors"), F.col("point_id")], F.col("_k"))
@@ -105,7 +105,7 @@ def raw_file_outlier_job(spark: SparkSession, root: str, out: str | None = None)
     cells = grid.assign_cells(landed, params)
     classes = grid_classes(cells, params).persist()
     try:
-        outl = exact_outlier_points(cells, params, classes)
+        outl = exact_outlier_points(cells, params)
         summary = outlier_summary_rows(cells, params, classes, outl)
         rejected = spark.read.schema("dataset_id long").parquet(rejects_path).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_r"))
         summary.join(rejected, "dataset_id", "left").select(

@@ -16,33 +16,17 @@ from farpoint.operators.joins import top_k_per_group
 from farpoint.plans.common import OUTLIER_PARAMS, SQL_CELLS, SQL_NEIGHBORS, SQL_USABLE_POINTS, gridded
 
 
-def cell_stats(cells: DataFrame) -> DataFrame:
-    """Per non-empty cell: size and bounding box, the one cell aggregation every query shares.
-
-    Persisted: one row per non-empty cell, read by the grid classes, the cell
-    pairs and the check for very dense cells.
-    """
-    return neighbors.cell_boxes(cells, weight=None).persist()
-
-
-def grid_classes(cells: DataFrame, params: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def grid_classes(cells: DataFrame, params: DataFrame) -> DataFrame:
     """Non-empty cells with ``size, n3, n7, class``."""
-    stats = stats if stats is not None else cell_stats(cells)
-    return grid.classify_cells(grid.cell_neighborhoods(stats), params)
+    return grid.classify_cells(grid.cell_neighborhoods(grid.cell_counts(cells)), params)
 
 
-def exact_outlier_points(cells: DataFrame, params: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+def exact_outlier_points(cells: DataFrame, params: DataFrame) -> DataFrame:
     """Usable points with fewer than ``min_neighbors`` neighbours, with their cell and count.
 
-    Only cells that are not inliers (``n3 <= M``) can hold outliers, so only their
-    points are probed. Returns ``point_id, dataset_id, x, y, i, j, neighbors``.
+    Returns ``point_id, dataset_id, x, y, i, j, neighbors``.
     """
-    stats = cell_stats(cells)
-    classes = classes if classes is not None else grid_classes(cells, params, stats)
-    candidates = classes.filter(F.col("class") != grid.INLIER)
-    counted = neighbors.neighbor_counts_in(cells, candidates, params, stats=stats)
-    m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
-    return counted.join(m, "dataset_id").filter(F.col("neighbors") < F.col("_m")).drop("_m")
+    return neighbors.few_neighbors(cells, params)
 
 
 def point_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +146,7 @@ def outliers_by_cell_class(spark: SparkSession, root: str) -> DataFrame:
     """Per data set and cell class: cells, points and exact outliers."""
     cells, params = gridded(spark, root)
     classes = grid_classes(cells, params)
-    outl = exact_outlier_points(cells, params, classes).groupBy("dataset_id", "i", "j").agg(
+    outl = exact_outlier_points(cells, params).groupBy("dataset_id", "i", "j").agg(
         F.count(F.lit(1)).alias("_o")
     )
     return (
@@ -181,7 +165,7 @@ def outlier_bounds_check(spark: SparkSession, root: str) -> DataFrame:
     cells, params = gridded(spark, root)
     classes = grid_classes(cells, params)
     approx = grid.approx_outlier_counts(classes)
-    exact = exact_outlier_points(cells, params, classes).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_e"))
+    exact = exact_outlier_points(cells, params).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_e"))
     return approx.join(exact, "dataset_id", "left").select(
         "dataset_id",
         "sure",
@@ -193,9 +177,7 @@ def outlier_bounds_check(spark: SparkSession, root: str) -> DataFrame:
 def uncertain_point_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Exact neighbour count and outlier flag of every point in an uncertain cell."""
     cells, params = gridded(spark, root)
-    stats = cell_stats(cells)
-    uncertain = grid_classes(cells, params, stats).filter(F.col("class") == grid.UNCERTAIN)
-    counted = neighbors.neighbor_counts_in(cells, uncertain, params, stats=stats)
+    counted = neighbors.uncertain_neighbor_counts(cells, params)
     m = params.select("dataset_id", F.col("min_neighbors").alias("_m"))
     return counted.join(m, "dataset_id").select(
         "point_id", "dataset_id", "neighbors", (F.col("neighbors") < F.col("_m")).alias("is_outlier")

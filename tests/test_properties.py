@@ -5,7 +5,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from farpoint.operators import fft, grid, kcenter, neighbors
+from farpoint.operators import fft, grid, kcenter, neighbors, tiles
 from farpoint.plans import outliers
 from farpoint.sources.params import small_table
 
@@ -97,8 +97,8 @@ def test_refined_cells_give_the_same_counts(spark, rows, d, m, monkeypatch_refin
 
 @pytest.fixture(scope="module")
 def monkeypatch_refine():
-    """Refines every straddled cell, however small, so the sub-box path runs on tiny inputs."""
-    saved = neighbors.REFINE_ABOVE
-    neighbors.REFINE_ABOVE = 0
+    """Joins every tile by its cells and refines every straddled cell, however small, so the sub-box path runs on tiny inputs."""
+    saved, tile_rows = neighbors.REFINE_ABOVE, tiles.TILE_ROWS
+    neighbors.REFINE_ABOVE = tiles.TILE_ROWS = 0
     yield
-    neighbors.REFINE_ABOVE = saved
+    neighbors.REFINE_ABOVE, tiles.TILE_ROWS = saved, tile_rows
