@@ -49,6 +49,7 @@ def _moves(df) -> int:
 @pytest.mark.parametrize("query, moves", [
     ("exact_outliers", 2),
     ("neighbor_counts", 2),
+    ("pairs_within", 2),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
