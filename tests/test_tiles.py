@@ -52,6 +52,7 @@ def _moves(df) -> int:
     ("pairs_within", 2),
     ("neighbor_count_histogram", 3),
     ("pair_count", 3),
+    ("top_outliers", 4),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
