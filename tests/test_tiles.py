@@ -53,6 +53,7 @@ def _moves(df) -> int:
     ("neighbor_count_histogram", 3),
     ("pair_count", 3),
     ("top_outliers", 4),
+    ("outlier_summary", 5),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
