@@ -54,6 +54,7 @@ def _moves(df) -> int:
     ("pair_count", 3),
     ("top_outliers", 4),
     ("outlier_summary", 5),
+    ("outlier_neighbors", 4),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
