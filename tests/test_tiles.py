@@ -55,6 +55,7 @@ def _moves(df) -> int:
     ("top_outliers", 4),
     ("outlier_summary", 5),
     ("outlier_neighbors", 4),
+    ("outliers_by_cell_class", 8),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
