@@ -57,6 +57,7 @@ def _moves(df) -> int:
     ("outlier_neighbors", 4),
     ("outliers_by_cell_class", 8),
     ("outlier_bounds_check", 7),
+    ("outlier_total_distance", 6),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
