@@ -58,6 +58,7 @@ def _moves(df) -> int:
     ("outliers_by_cell_class", 8),
     ("outlier_bounds_check", 7),
     ("outlier_total_distance", 6),
+    ("uncertain_point_resolution", 2),
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
