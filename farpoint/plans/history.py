@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import offsets
-from farpoint.operators.neighbors import neighbor_pairs_of
+from farpoint.operators.neighbors import filled_with, neighbor_pairs_of
 from farpoint.plans.common import gridded
 
 _BLOCK3 = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
@@ -27,15 +27,13 @@ def crowded_since(cells: DataFrame, params: DataFrame) -> DataFrame:
     return held.groupBy("dataset_id", "i", "j").agg(F.min(F.when(F.col("held") > F.col("min_neighbors"), F.col("load_batch"))).alias("crowded"))
 
 
-def outlier_spans(cells: DataFrame, params: DataFrame) -> DataFrame:
-    """Points that were outliers after some load: ``dataset_id, point_id, since, cleared``.
+def _joined_spans(points: DataFrame, cells: DataFrame, params: DataFrame) -> DataFrame:
+    """``outlier_spans`` of ``points`` among ``cells``, as a join of cells, for tiles with very many points.
 
-    ``since`` is the point's own load, ``cleared`` the load that brought its last missing
-    neighbour, or null. ``cells`` are gridded points with ``load_batch``. Only points that came
-    before their block was crowded are compared, at most ``min_neighbors`` per cell, and only
-    with points of loads up to then.
+    Only points that came before their block was crowded are compared, at most ``min_neighbors``
+    per cell, and only with points of loads up to then.
     """
-    early = cells.join(crowded_since(cells, params), ["dataset_id", "i", "j"]).filter(F.col("crowded").isNull() | (F.col("load_batch") < F.col("crowded")))
+    early = points.join(crowded_since(cells, params), ["dataset_id", "i", "j"]).filter(F.col("crowded").isNull() | (F.col("load_batch") < F.col("crowded")))
     early = early.withColumnRenamed("load_batch", "since")
     pairs = neighbor_pairs_of(early, cells, params, ("since", "crowded"), ("load_batch",))
     pairs = pairs.filter(F.col("crowded").isNull() | (F.col("load_batch") < F.col("crowded")))
@@ -52,6 +50,22 @@ def outlier_spans(cells: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+def outlier_spans(cells: DataFrame, params: DataFrame) -> DataFrame:
+    """Points that were outliers after some load: ``dataset_id, point_id, since, cleared``.
+
+    ``since`` is the point's own load, ``cleared`` the load that brought its last missing
+    neighbour, or null. ``cells`` are gridded points with ``load_batch``.
+    """
+    loads = sorted(r["load_batch"] for r in cells.select("load_batch").distinct().collect())
+    if not loads:
+        return _joined_spans(cells, cells, params)
+    batches = F.array(*map(F.lit, loads))
+    kind = (F.array_position(batches, F.col("load_batch")) - 1).cast("int")
+    found, crowded = filled_with(cells.withColumn("kind", kind), params, len(loads))
+    spans = found.select("dataset_id", "point_id", F.get(batches, F.col("kind")).alias("since"), F.get(batches, F.col("filled")).alias("cleared"))
+    return spans if crowded is None else spans.unionByName(_joined_spans(crowded.drop("kind"), cells, params))
+
+
 def outlier_load_history(spark: SparkSession, root: str) -> DataFrame:
     """Per data set and load: its new points, those that were outliers after it, earlier outliers it cleared, and all outliers after it.
 

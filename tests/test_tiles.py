@@ -7,7 +7,7 @@ import pytest
 
 from farpoint.operators import neighbors, tiles
 from farpoint.operators.grid import assign_cells
-from farpoint.plans import outliers
+from farpoint.plans import history, outliers
 from farpoint.sources.params import small_table
 
 D, M = 1.5, 4
@@ -42,6 +42,17 @@ def test_counts_and_pairs_across_tiles(scattered, tile_rows):
     assert sorted(of_few) == sorted((pid, b[0]) for pid, found in near.items() for b in found if len(found) < M)
 
 
+def test_spans_of_outliers_across_tiles(scattered, tile_rows):
+    rows, near, cells, params = scattered
+    expected = {}
+    for pid, _, _, _, load in rows:
+        loads = sorted(max(load, b[4]) for b in near[pid])
+        cleared = loads[M - 1] if len(loads) >= M else None
+        if cleared is None or cleared > load:
+            expected[pid] = (load, cleared)
+    assert {r.point_id: (r.since, r.cleared) for r in history.outlier_spans(cells, params).collect()} == expected
+
+
 def _moves(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
