@@ -7,7 +7,7 @@ import pytest
 
 from farpoint.operators import neighbors, tiles
 from farpoint.operators.grid import assign_cells
-from farpoint.plans import history, outliers
+from farpoint.plans import frequent, history, outliers
 from farpoint.sources.params import small_table
 
 D, M = 1.5, 4
@@ -73,3 +73,11 @@ def _moves(df) -> int:
 ])
 def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
+
+
+def test_runs_of_a_sampler_rank_few_draws(spark, sf0001):
+    pre, streams = frequent._prefix(spark, sf0001)
+    tot = frequent.fq.totals(pre, streams)
+    sample = frequent.fq.reservoir(pre, streams, tot=tot)
+    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, frequent.fq.reservoir(pre, streams).collect()))
+    assert "_total" in sample._jdf.queryExecution().optimizedPlan().toString()
