@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.operators.neighbors import in_reach, within_counts
+from farpoint.operators.neighbors import counts_by_kind, in_reach, within_counts
 from farpoint.plans.common import gridded
 from farpoint.session import saved, work_dir
 from farpoint.streaming.runner import fs_list
@@ -33,16 +33,16 @@ def _coords(points: DataFrame, later: list[int]) -> DataFrame:
 def _gained(loads: list[int]) -> Column:
     """Per load, the neighbours that it brings a point; null where it changes nothing.
 
-    ``held`` has the points within D of each load, the first one's together with all before it. A
-    point's own load brings it everything loaded so far, less the point itself.
+    ``held`` has the points within D of each load, the first one's together with all before it, and
+    ``kind`` the place of the point's own load among ``loads``, -1 for earlier ones. A point's own
+    load brings it everything loaded so far, less the point itself.
     """
-    own, batches = F.col("load_batch"), F.array(*map(F.lit, loads))
+    own, batches = F.col("kind"), F.array(*map(F.lit, loads))
 
     def of(count: Column, at: Column) -> Column:
-        load = F.get(batches, at)
         so_far = F.aggregate(F.slice("held", 1, at + 1), F.lit(0).cast("long"), lambda total, n: total + n)
-        gained = F.when(own == load, so_far - 1).when((own < load) & (count > 0), count)
-        return F.struct(load.cast("int").alias("load"), gained.alias("gained"))
+        gained = F.when(own == at, so_far - 1).when((own < at) & (count > 0), count)
+        return F.struct(F.get(batches, at).cast("int").alias("load"), gained.alias("gained"))
 
     return F.transform("held", of)
 
@@ -55,14 +55,19 @@ def load_gains(near: DataFrame, params: DataFrame, loads: list[int]) -> DataFram
     points are counted against all loaded so far, earlier ones against the new only.
     """
     later, is_new = loads[1:], F.col("load_batch") >= loads[0]
+    kind = (F.array_position(F.array(*map(F.lit, loads)), F.col("load_batch")) - 1).cast("int")
     names = tuple(f"of_{load}" for load in later)
     rest = sum((F.col(f"within_{name}") for name in names), F.lit(0).cast("long"))
     held = F.array((F.col("within") - rest).alias("c"), *[F.col(f"within_{name}") for name in names])
 
     def counted(points: DataFrame, others: DataFrame) -> DataFrame:
-        coords = points.select("dataset_id", "x", "y", "i", "j").distinct()
-        counts = within_counts(coords, _coords(others, later), params, extra=names).select("dataset_id", "x", "y", held.alias("held"))
-        return points.join(counts, ["dataset_id", "x", "y"]).select("point_id", "dataset_id", F.inline(_gained(loads))).filter("gained IS NOT NULL")
+        points = points.withColumn("kind", kind)
+        counts, crowded = counts_by_kind(points, others.withColumn("kind", F.greatest(kind, F.lit(0))), params, len(loads))
+        if crowded is not None:
+            coords = crowded.select("dataset_id", "x", "y", "i", "j").distinct()
+            joined = within_counts(coords, _coords(others, later), params, extra=names).select("dataset_id", "x", "y", held.alias("held"))
+            counts = counts.unionByName(crowded.join(joined, ["dataset_id", "x", "y"]).select("point_id", "dataset_id", "kind", "held"))
+        return counts.select("point_id", "dataset_id", F.inline(_gained(loads))).filter("gained IS NOT NULL")
 
     gains = counted(near.filter(is_new), near)
     earlier = near.filter(~is_new)
