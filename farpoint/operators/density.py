@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import box, box_max_dist, box_min_dist, cell_index, dist, offsets
+from farpoint.functions.geometry import box, box_max_dist, box_min_dist, cell_index, dist
+from farpoint.operators import tiles
 from farpoint.operators.components import connected_components
-from farpoint.operators.neighbors import HALF_BLOCK7
 from farpoint.session import saved, work_dir
 
 #: Two boxes with at most so many pairs of points are compared point by point.
@@ -22,6 +22,8 @@ COMPARED_PAIRS = 4096
 #: How often a cell is halved at most. Boxes are then a millionth of a cell wide.
 HALVINGS = 20
 
+#: Pairs of cells, with the groups that they belong to.
+LINKS = "dataset_id long, a_i long, a_j long, b_i long, b_j long, d double, sure boolean, a long, b long"
 _BOX = ("x0", "x1", "y0", "y1")
 
 
@@ -101,14 +103,15 @@ def cluster_cells(core: DataFrame, params: DataFrame) -> DataFrame:
         F.min("point_id").alias("node"), F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")
     )
     boxes = saved(boxes, f"{folder}/cells")
-    ahead = offsets([o for o in HALF_BLOCK7 if o != (0, 0)])
-    spread = boxes.join(d, "dataset_id").select("dataset_id", F.col("i").alias("a_i"), F.col("j").alias("a_j"), "d", F.explode(ahead).alias("o"))
-    pairs = spread.select("dataset_id", "a_i", "a_j", (F.col("a_i") + F.col("o.di")).alias("b_i"), (F.col("a_j") + F.col("o.dj")).alias("b_j"), "d")
-    pairs = _measured(pairs, boxes).select("dataset_id", "a_i", "a_j", "b_i", "b_j", "d", "sure", F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-    pairs = saved(pairs, f"{folder}/pairs")
+    spread = tiles.spread(boxes)
+    links = tiles.Groups(spread).of(spread.join(d, "dataset_id")).applyInArrow(tiles.box_links, LINKS)
+    pairs = saved(links, f"{folder}/pairs")
 
     groups = connected_components(pairs.filter("sure").select("a", "b"))
     apart = _renamed("b", groups, _renamed("a", groups, pairs.filter("NOT sure").drop("sure"))).filter("a != b")
+    apart = saved(apart, f"{folder}/apart")
+    ends = apart.select("dataset_id", F.inline(F.array(*[F.struct(F.col(f"{e}_i").alias("i"), F.col(f"{e}_j").alias("j")) for e in "ab"])))
+    core = core.join(ends.distinct(), ["dataset_id", "i", "j"], "left_semi")
     points = core.select("dataset_id", (F.col("x") + F.lit(0.0)).alias("x"), (F.col("y") + F.lit(0.0)).alias("y")).distinct().join(d, "dataset_id")
     merged = connected_components(touching_groups(apart, points))
     named = boxes.select("dataset_id", "i", "j", F.col("node").alias("cluster_id"))
