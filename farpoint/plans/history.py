@@ -56,13 +56,12 @@ def outlier_spans(cells: DataFrame, params: DataFrame) -> DataFrame:
     ``since`` is the point's own load, ``cleared`` the load that brought its last missing
     neighbour, or null. ``cells`` are gridded points with ``load_batch``.
     """
-    loads = sorted(r["load_batch"] for r in cells.select("load_batch").distinct().collect())
-    if not loads:
-        return _joined_spans(cells, cells, params)
-    batches = F.array(*map(F.lit, loads))
-    kind = (F.array_position(batches, F.col("load_batch")) - 1).cast("int")
-    found, crowded = filled_with(cells.withColumn("kind", kind), params, len(loads))
-    spans = found.select("dataset_id", "point_id", F.get(batches, F.col("kind")).alias("since"), F.get(batches, F.col("filled")).alias("cleared"))
+    loads = sorted(r["load_batch"] for r in cells.filter("load_batch IS NOT NULL").select("load_batch").distinct().collect())
+    # Points without a load count as neighbours that were there before all loads.
+    batches = F.array(F.lit(None).cast("int"), *map(F.lit, loads))
+    kind = F.coalesce(F.array_position(batches, F.col("load_batch")), F.lit(1)).cast("int") - 1
+    found, crowded = filled_with(cells.withColumn("kind", kind), params, len(loads) + 1)
+    spans = found.filter("kind > 0").select("dataset_id", "point_id", F.get(batches, F.col("kind")).alias("since"), F.get(batches, F.col("filled")).alias("cleared"))
     return spans if crowded is None else spans.unionByName(_joined_spans(crowded.drop("kind"), cells, params))
 
 
