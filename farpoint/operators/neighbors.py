@@ -31,9 +31,6 @@ from farpoint.functions.geometry import BLOCK7, box, box_max_dist, box_min_dist,
 from farpoint.operators import grid, tiles
 from farpoint.operators.joins import join_small
 
-#: Forward half of the 7x7 block (the cell itself included), so each unordered cell pair meets once.
-HALF_BLOCK7 = [(di, dj) for di, dj in BLOCK7 if di > 0 or (di == 0 and dj >= 0)]
-
 _KEY = ["dataset_id", "x", "y"]
 
 #: Straddled target cells holding more points than this are split into sub-boxes.

@@ -7,7 +7,7 @@ import pytest
 
 from farpoint.operators import neighbors, tiles
 from farpoint.operators.grid import assign_cells
-from farpoint.plans import frequent, history, outliers
+from farpoint.plans import frequent, history, outliers, thresholds
 from farpoint.sources.params import small_table
 
 D, M = 1.5, 4
@@ -75,6 +75,10 @@ def test_points_are_not_joined_with_cells(spark, sf0001, query, moves):
     assert _moves(getattr(outliers, query)(spark, sf0001)) <= moves
 
 
+def test_counts_by_threshold_do_not_join_points_with_cells(spark, sf0001):
+    assert _moves(thresholds.outlier_counts_by_threshold(spark, sf0001)) <= 12
+
+
 def test_runs_of_a_sampler_rank_few_draws(spark, sf0001):
     pre, streams = frequent._prefix(spark, sf0001)
     tot = frequent.fq.totals(pre, streams)
