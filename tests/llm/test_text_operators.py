@@ -239,6 +239,12 @@ def test_scores_depend_on_word_order(spark):
     assert found[100]["score"] > found[101]["score"] + 5 and math.isclose(found[100]["base_score"], found[101]["base_score"])
 
 
+def test_styles_come_from_all_texts(spark):
+    rows = [(i, f"{FOX} {i}") for i in range(12000)] + [(-1, "zqxj zqxj jxqz qjzx")]  # made up: one text in letters of its own
+    styles = scoring.fit_styles(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True))
+    assert (styles @ scoring.letter_pairs(rows[-1][1].encode())).max() > 0.99
+
+
 def test_transcripts_find_unmarked_speakers(spark):
     chats = [(i, "User: hello there?\n\nfine thanks\nand you\nUser: good?\nBot: yes", ["user", "assistant", "+assistant", "user", "assistant"]) for i in range(30)]  # made-up chat turns
     labelled = spark.createDataFrame([*chats, (99, None, None)], "conv_id long, text string, states array<string>")
