@@ -245,6 +245,19 @@ def test_styles_come_from_all_texts(spark):
     assert (styles @ scoring.letter_pairs(rows[-1][1].encode())).max() > 0.99
 
 
+def test_scores_do_not_depend_on_how_pairs_are_packed(spark, docs, monkeypatch):
+    learn = F.coalesce(F.col("doc_id") != 8, F.lit(True))
+    key = lambda rows: sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in rows)
+    whole = scoring.score_texts(docs, learn)
+    expected = key(whole.collect())
+    # Texts meet their pairs' counts as packed numbers, not as rows of words.
+    assert "SortMergeJoin" not in whole._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(scoring, "PART_TOKENS", 500)
+    monkeypatch.setattr(scoring, "PACKED_BYTES", 100)
+    monkeypatch.setattr(scoring, "COMMON_SHARE", 0.001)
+    assert [r[:4] for r in key(scoring.score_texts(docs, learn).collect())] == [r[:4] for r in expected]
+
+
 def test_transcripts_find_unmarked_speakers(spark):
     chats = [(i, "User: hello there?\n\nfine thanks\nand you\nUser: good?\nBot: yes", ["user", "assistant", "+assistant", "user", "assistant"]) for i in range(30)]  # made-up chat turns
     labelled = spark.createDataFrame([*chats, (99, None, None)], "conv_id long, text string, states array<string>")
