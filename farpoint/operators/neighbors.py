@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from farpoint.functions.geometry import BLOCK7, box, box_max_dist, box_min_dist, cell_index, dist, offsets, point_box
 from farpoint.operators import grid, tiles
 from farpoint.operators.joins import join_small
+from farpoint.session import saved, ship_package, work_dir
 
 _KEY = ["dataset_id", "x", "y"]
 
@@ -37,6 +38,10 @@ _KEY = ["dataset_id", "x", "y"]
 REFINE_ABOVE = 256
 #: Sub-boxes per cell side when a cell is refined.
 SUB_PER_SIDE = 8
+#: Rows of a block of points whose distances to those of another block are summed in one task.
+BLOCK_ROWS = 100_000
+#: Distances that are held at once while they are summed.
+DISTANCES = 50_000
 
 
 def distinct_coords(cells: DataFrame) -> DataFrame:
@@ -494,22 +499,49 @@ def _joined_pairs(
     )
 
 
+def _distance_adder(table: pa.Table) -> pa.Table:
+    """Sums the distances from a block's ``own`` points to its others, some at a time."""
+    own, x, y = tiles.columns(table, "own", "x", "y")
+    rows, others = np.flatnonzero(own), ~own
+    to_x, to_y, total = x[others], y[others], np.zeros(len(rows))
+    with np.errstate(over="ignore"):
+        for start in range(0, len(to_x), DISTANCES):
+            bx, by = to_x[start : start + DISTANCES], to_y[start : start + DISTANCES]
+            step = DISTANCES // len(bx)
+            for first in range(0, len(rows), step):
+                at = rows[first : first + step]
+                dx, dy = x[at, None] - bx, y[at, None] - by
+                dx *= dx
+                dy *= dy
+                dx += dy
+                total[first : first + step] += np.sqrt(dx, out=dx).sum(axis=1)
+    return table.select(["point_id", "dataset_id"]).take(rows).append_column("total_dist", pa.array(total))
+
+
 def total_distances(points: DataFrame, cells: DataFrame) -> DataFrame:
     """Sum of distances from each of ``points`` to every point of its data set.
 
-    Costs |points| x N by nature; ``points`` (the outliers) is persisted, counted
-    and broadcast when small, and the sum is combined map-side, so the points
-    are only scanned. Returns ``point_id, dataset_id, total_dist``.
+    Costs |points| x N by nature. Both sides are cut into blocks of about ``BLOCK_ROWS``, and every
+    block of one meets every block of the other, so memory stays the same however large a data set is,
+    and only one sum per point and block leaves a task. Returns ``point_id, dataset_id, total_dist``.
     """
-    p = points.select("dataset_id", F.col("point_id").alias("pid"), F.col("x").alias("px"), F.col("y").alias("py"))
-    p = p.persist()
-    all_pts = cells.select("dataset_id", "x", "y")
-    return (
-        join_small(all_pts, p, "dataset_id")
-        .groupBy("pid", "dataset_id")
-        .agg(F.sum(dist(F.col("px"), F.col("py"), F.col("x"), F.col("y"))).alias("total_dist"))
-        .select(F.col("pid").alias("point_id"), "dataset_id", "total_dist")
-    )
+    spark = cells.sparkSession
+    p = saved(points.select("point_id", "dataset_id", "x", "y"), work_dir(spark, "distance-points"))
+    parts = lambda df, name: df.groupBy("dataset_id").agg((F.floor(F.count(F.lit(1)) / BLOCK_ROWS) + 1).alias(name))
+    blocks = saved(parts(p, "_own").join(parts(cells, "_all"), "dataset_id"), work_dir(spark, "distance-blocks"))
+    number = blocks.agg(F.sum(F.col("_own") * F.col("_all"))).first()[0] or 1
+
+    def dealt(df: DataFrame, own: bool) -> DataFrame:
+        mine, met = ("_own", "_all") if own else ("_all", "_own")
+        block, every = F.pmod(F.xxhash64("point_id", "x", "y"), F.col(mine)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(met) - 1))
+        rows = join_small(df, blocks, "dataset_id").withColumn(mine, block).withColumn(met, every)
+        return rows.select("dataset_id", "_own", "_all", F.col("point_id") if own else F.lit(None).cast("long").alias("point_id"), "x", "y", F.lit(own).alias("own"))
+
+    keys = ["dataset_id", "_own", "_all"]
+    ship_package(spark)
+    rows = dealt(p, True).unionByName(dealt(cells.select("point_id", "dataset_id", "x", "y"), False))
+    sums = rows.repartition(number, *keys).groupBy(*keys).applyInArrow(_distance_adder, "point_id long, dataset_id long, total_dist double")
+    return sums.groupBy("point_id", "dataset_id").agg(F.sum("total_dist").alias("total_dist"))
 
 
 def outlier_flag(neighbors: Column, m: Column) -> Column:

@@ -53,6 +53,15 @@ def test_spans_of_outliers_across_tiles(scattered, tile_rows):
     assert {r.point_id: (r.since, r.cleared) for r in history.outlier_spans(cells, params).collect()} == expected
 
 
+def test_distances_are_summed_block_by_block(scattered, monkeypatch):
+    rows, near, cells, params = scattered
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(neighbors, "DISTANCES", 25)
+    found = neighbors.total_distances(outliers.exact_outlier_points(cells, params), cells).collect()
+    expected = {a[0]: sum(sqrt((a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2) for b in rows if a[1] == b[1]) for a in rows if len(near[a[0]]) < M}
+    assert len(found) == len(expected) and {r.point_id: r.total_dist for r in found} == pytest.approx(expected)
+
+
 def _moves(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
