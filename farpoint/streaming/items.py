@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farpoint.operators import frequent as fq
 from farpoint.operators.joins import join_small
 from farpoint.plans import frequent as batch
-from farpoint.session import work_dir
+from farpoint.session import shuffle_partitions, work_dir
 from farpoint.sources.tables import stream_table
 from farpoint.streaming.runner import commit, committed_epochs, run_to_end
 
@@ -71,6 +71,8 @@ def read_epochs(spark: SparkSession, out: str, name: str, schema: str, before: i
 
 
 PREFIX = "stream_id long, seq long, item long"
+#: Items that one task merges into the prefixes, on average.
+TASK_ROWS = 500_000
 
 
 class PrefixState:
@@ -89,7 +91,10 @@ class PrefixState:
             "stream_id", F.when(F.col("_held") >= F.col("n_items"), F.col("_last")).alias("_cut")
         )
         wanted = join_small(df, open_at, ["stream_id"]).filter(F.col("_cut").isNull() | (F.col("seq") < F.col("_cut")))
-        merged = before.unionByName(fq.typed_items(wanted).select("stream_id", "seq", "item")).dropDuplicates(["stream_id", "seq"]).persist()
+        merged = before.unionByName(fq.typed_items(wanted).select("stream_id", "seq", "item"))
+        # As many tasks as rows need, so that what one task holds does not grow with the streams.
+        tasks = max(shuffle_partitions(self.spark), (before.count() + df.count()) // TASK_ROWS + 1)
+        merged = merged.repartition(tasks, "stream_id", "seq").dropDuplicates(["stream_id", "seq"]).persist()
         try:
             prefix = fq.first_items(merged, self.streams)
             prefix.write.mode("overwrite").parquet(f"{self.out}/prefix/epoch={epoch}")

@@ -120,3 +120,13 @@ def test_landed_ids_are_bigint(spark, sf0001):
     from farpoint.plans import quality
 
     assert dict(quality.ingest_point_files(spark, sf0001).dtypes)["dataset_id"] == "bigint"
+
+
+def test_long_prefixes_are_merged_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming_items, "TASK_ROWS", 50)
+    streams = spark.createDataFrame([(1, 700)], "stream_id long, n_items long")
+    arrivals = spark.range(1000).selectExpr("id AS seq", "1L AS stream_id", "0L AS batch_id", "cast(id % 9 AS string) AS line")
+    streaming_items.PrefixState(spark, str(tmp_path), streams)(arrivals, 0)
+    held = streaming_items.final_prefix(spark, str(tmp_path))
+    assert sorted(r.seq for r in held.collect()) == list(range(700))
+    assert len(held.inputFiles()) > 15
