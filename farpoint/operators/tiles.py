@@ -5,8 +5,9 @@ own tile and to those that it is in reach of, about 1.5 rows per point, and a ti
 the neighbours of its own points depend on. Inside a tile, cells meet by their bounding boxes first:
 only where a circle of radius ``D`` cuts through a cell are single points compared.
 
-Tiles of more than ``TILE_ROWS`` rows are not gathered in one task. They are left to operators that
-join cell by cell.
+Tiles of more than ``PART_ROWS`` rows are cut into smaller squares, their parts. A part has the points in
+reach of its own cells, so it is worked on like a tile, by itself. Only tiles of more than ``TILE_ROWS``
+rows are left to operators that join cell by cell.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from farpoint.functions.geometry import BLOCK7
-from farpoint.session import ship_package
+from farpoint.session import saved, ship_package, work_dir
 
 #: Cells per side of a tile.
 TILE = 24
 #: Cells between which points can be within ``D``.
 REACH = 3
-#: Largest tile that is worked on in one task, in rows.
-TILE_ROWS = 100_000
+#: Largest tile that is worked on in one piece, in rows.
+PART_ROWS = 100_000
+#: Largest tile that is worked on in parts, in rows.
+TILE_ROWS = 1_000_000
 #: Rows of the tiles that are worked on together, on average.
 GROUP_ROWS = 30_000
 #: Pairs of points that are compared at once.
@@ -59,25 +62,53 @@ def spread(cells: DataFrame) -> DataFrame:
     return rows.withColumn("home", (F.col("ti") == tile_index(F.col("i"))) & (F.col("tj") == tile_index(F.col("j"))))
 
 
+def in_parts(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """Rows once for each ``part`` of their tile that their cell ``i, j`` belongs to or is in reach of.
+
+    ``large`` has the cells per ``side`` of a part, for tiles that are cut. Rows stay ``home`` or ``own`` only in the part
+    that they belong to.
+    """
+    rows = rows.join(large, KEYS, "left").withColumn("side", F.coalesce("side", F.lit(TILE)))
+    part_of = lambda place: F.floor(place / F.col("side"))
+    for cell, tile, part in (("i", "ti", "_pi"), ("j", "tj", "_pj")):
+        place = F.col(cell) - F.col(tile) * TILE
+        first, last = F.greatest(part_of(place - REACH), F.lit(0)), F.least(part_of(place + REACH), part_of(F.lit(TILE)) - 1)
+        rows = rows.withColumn(part, F.explode(F.sequence(first, last)))
+        rows = rows.withColumns({c: F.col(c) & (F.col(part) == part_of(place)) for c in ("home", "own") if c in rows.columns})
+    rows = rows.withColumn("part", F.col("_pi") * TILE + F.col("_pj")).drop("side", "_pi", "_pj")
+    return rows.filter(F.col("own") | F.col("other")) if "other" in rows.columns else rows
+
+
 class Groups:
     """Groups of tiles of about ``GROUP_ROWS`` rows that are worked on together, planned for ``rows`` with ``ti, tj``.
 
-    ``crowded`` has the tiles that are too large for that, or is None.
+    ``large`` has the tiles that are cut into parts, and ``crowded`` those that are too large even for that. Both may be None.
     """
 
     def __init__(self, rows: DataFrame):
         loads = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-        total, most = loads.agg(F.sum("n"), F.max("n")).first()
-        self.number = (total or 0) // GROUP_ROWS + 1
-        self.crowded = F.broadcast(loads.filter(F.col("n") > TILE_ROWS).select(*KEYS)) if (most or 0) > TILE_ROWS else None
+        total, most = (n or 0 for n in loads.agg(F.sum("n"), F.max("n")).first())
+        self.number = total // GROUP_ROWS + 1
+        self.large = self.crowded = None
+        least = min(PART_ROWS, TILE_ROWS)
+        if most > least:
+            loads = saved(loads.filter(F.col("n") > least), work_dir(rows.sparkSession, "large-tiles"))
+        if most > PART_ROWS:
+            # Of evenly spread points, a part with those in reach has 36%, 16% or 9% of the tile's.
+            side = F.when(F.col("n") <= 2.5 * PART_ROWS, TILE // 2).when(F.col("n") <= 6 * PART_ROWS, TILE // 4).otherwise(TILE // 8)
+            self.large = F.broadcast(loads.select(*KEYS, side.alias("side")))
+        if most > TILE_ROWS:
+            self.crowded = F.broadcast(loads.filter(F.col("n") > TILE_ROWS).select(*KEYS))
 
     def of(self, rows: DataFrame) -> GroupedData:
         """Rows by group, without those of crowded tiles. ``i, j`` give way to the cell's place in the tile, ``pi, pj``."""
         rows = rows if self.crowded is None else rows.join(self.crowded, KEYS, "left_anti")
+        rows = rows if self.large is None else in_parts(rows, self.large)
         place = lambda cell, tile: (F.col(cell) - F.col(tile) * TILE + 2 * REACH).cast("int")
         ship_package(rows.sparkSession)
         return rows.select(
-            "*", place("i", "ti").alias("pi"), place("j", "tj").alias("pj"), F.pmod(F.xxhash64(*KEYS), F.lit(self.number)).alias("group")
+            "*", place("i", "ti").alias("pi"), place("j", "tj").alias("pj"),
+            F.pmod(F.xxhash64(*piece_keys(rows.columns)), F.lit(self.number)).alias("group"),
         ).drop("i", "j").groupBy("group")
 
     def crowded_part(self, cells: DataFrame) -> DataFrame:
@@ -85,16 +116,21 @@ class Groups:
         return home_tiles(cells).join(self.crowded, KEYS, "left_semi").drop("ti", "tj")
 
 
+def piece_keys(names: list[str]) -> list[str]:
+    """What tells tiles apart, and their parts if some are cut."""
+    return [*KEYS, "part"] if "part" in names else KEYS
+
+
 def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table.column(name).to_numpy() for name in names]
 
 
 def cell_numbers(table: pa.Table) -> np.ndarray:
-    """A number per row for its cell in its tile; steps between cells are the same in every tile."""
-    dataset, ti, tj, pi, pj = columns(table, *KEYS, "pi", "pj")
-    order = np.lexsort((tj, ti, dataset))
+    """A number per row for its cell in its tile or part; steps between cells are the same in all of them."""
+    *keys, pi, pj = columns(table, *piece_keys(table.column_names), "pi", "pj")
+    order = np.lexsort(keys)
     new = np.zeros(len(order), dtype=np.int64)
-    for key in (dataset, ti, tj):
+    for key in keys:
         new[1:] |= key[order][1:] != key[order][:-1]
     tile = np.empty(len(order), dtype=np.int64)
     tile[order] = np.cumsum(new)

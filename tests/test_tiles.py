@@ -24,8 +24,10 @@ def scattered(spark):
     return rows, near, assign_cells(points, params), params
 
 
-@pytest.fixture(params=["whole tiles", "crowded tiles"])
+@pytest.fixture(params=["whole tiles", "tiles in parts", "crowded tiles"])
 def tile_rows(request, monkeypatch):
+    if request.param == "tiles in parts":
+        monkeypatch.setattr(tiles, "PART_ROWS", 8)
     if request.param == "crowded tiles":
         monkeypatch.setattr(tiles, "TILE_ROWS", 30)
 
@@ -66,6 +68,14 @@ def _moves(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+@pytest.mark.parametrize("find", [neighbors.few_neighbors, neighbors.pairs_within])
+def test_points_of_large_tiles_are_not_joined_with_cells(spark, find):
+    # Made-up points that all lie in one tile, more than are worked on in one piece.
+    params = small_table(spark.createDataFrame([(0, 8.0, M)], "dataset_id long, dist_d double, min_neighbors int"))
+    points = spark.range(120_000).selectExpr("id AS point_id", "0L AS dataset_id", "id % 400 / 10D + 10 AS x", "id div 400 / 10D + 10 AS y")
+    assert _moves(find(assign_cells(points, params), params)) <= 2
+
+
 @pytest.mark.parametrize("query, moves", [
     ("exact_outliers", 2),
     ("neighbor_counts", 2),
